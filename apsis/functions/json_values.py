@@ -17,18 +17,26 @@ def key_path(*keys: str) -> str:
     return "$" + "".join('["' + k + '"]' for k in keys)
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one complete JSON object, else null.
+def object_only(parsed: Column, text: Column) -> Column:
+    """``parsed`` (the VARIANT of ``text``) when ``text`` is one complete JSON object.
 
     Null, empty, truncated or non-object text (arrays, scalars) gives null.
     The bracket test rejects text with trailing content after the object.
     """
-    parsed = F.try_parse_json(text)
     trimmed = F.trim(text)
     return F.when(trimmed.startswith("{") & trimmed.endswith("}")
                   & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
+def parse_object(text: Column) -> Column:
+    """VARIANT of ``text`` when it is one complete JSON object, else null.
+
+    As a single expression this parses twice; jobs use
+    ``apsis.operators.common.with_json_object`` to parse once per row.
+    """
+    return object_only(F.try_parse_json(text), text)
+
+
 def _at(variant: Column, path: str) -> Column:
     return F.call_function("variant_get", variant, F.lit(path))
 

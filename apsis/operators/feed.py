@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from apsis.functions.json_values import json_kind, parse_object
+from apsis.functions.json_values import json_kind
 from apsis.functions.text import calendar_date, finite_decimal
-from apsis.operators.messages import parse_once
+from apsis.operators.common import parse_once, with_json_object
 from apsis.schemas import VALID
 
 _BODY_SCHEMA = "near_earth_objects string, _corrupt string"
@@ -71,7 +71,7 @@ def inspect_objects(objects: DataFrame) -> DataFrame:
     close_approach_date, velocity_text, distance_text.  reason is 'valid' or
     the first of malformed, missing_field, bad_number, bad_date.
     """
-    parsed = parse_once(objects, _v=parse_object(F.col("_object_text")))
+    parsed = with_json_object(objects, F.col("_object_text"), "_v")
     v = F.col("_v")
     checks = {
         "object": v.isNotNull(),

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from apsis.functions.ids import stable_id
-from apsis.functions.json_values import json_kind, key_path, parse_object
+from apsis.functions.json_values import json_kind, key_path
+from apsis.operators.common import parse_once, with_json_object
 from apsis.functions.text import calendar_date, finite_decimal, to_float
 from apsis.schemas import MESSAGE_ID, NATURAL_KEY, RECORD_FIELDS, VALID
 
@@ -29,12 +30,6 @@ _HAZARD_KEY = "Is Potentially Hazardous"
 INSPECTED = ["raw_text", "is_object", "reason", "message_id"] + RECORD_FIELDS
 
 
-def parse_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add expensive columns behind a generator, so that Catalyst cannot copy
-    them into pushed-down filters or collapsed projections."""
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
-
-
 def _wrong_type(kind: Column, expected: str) -> Column:
     return kind.isNotNull() & (kind != "null") & (kind != expected)
 
@@ -53,7 +48,8 @@ def inspect_messages(messages: DataFrame, value_col: str = "value") -> DataFrame
     unless its source key holds the right JSON type and a readable value.
     """
     text = F.col(value_col).cast("string")
-    parsed = parse_once(messages, _text=text, _v=parse_object(F.try_validate_utf8(text)))
+    parsed = with_json_object(parse_once(messages, _text=text), F.try_validate_utf8(F.col("_text")),
+                              "_v")
     v = F.col("_v")
     kinds = {out: json_kind(v, key_path(key)) for out, key in _STRING_FIELDS}
     kinds["hazard"] = json_kind(v, key_path(_HAZARD_KEY))

@@ -13,10 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from apsis.functions.json_values import (boolean_at, key_path, number_text_at, parse_object,
-                                         string_at)
+from apsis.functions.json_values import boolean_at, key_path, number_text_at, string_at
 from apsis.functions.text import to_float
-from apsis.operators.messages import parse_once
+from apsis.operators.common import with_json_object
 from apsis.schemas import FLAT_RECORD, MESSAGE_ID
 from pyspark.sql import types as T
 
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 def parse_flat_record(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """One row per topic row (copies included): its id and the eight fields."""
     text = F.make_valid_utf8(F.col(value_col).cast("string"))
-    parsed = parse_once(messages.select(*MESSAGE_ID, value_col), _v=parse_object(text))
+    parsed = with_json_object(messages.select(*MESSAGE_ID, value_col), text, "_v")
     v = F.col("_v")
     fields = []
     for field in FLAT_RECORD.fields:

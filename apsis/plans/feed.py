@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import Window
 
 from apsis.functions.ids import stable_id
-from apsis.functions.json_values import parse_object, string_at
+from apsis.functions.json_values import string_at
 from apsis.functions.text import finite_decimal, to_float, utc_date
 from apsis.operators.feed import explode_dates, feed_objects, with_fetch_status
-from apsis.operators.messages import parse_once
+from apsis.operators.common import with_json_object
 from apsis.schemas import DEFAULT_LOOKBACK_DAYS, NATURAL_KEY, VALID
 from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
@@ -75,8 +75,8 @@ def flatten_feed_objects(spark: SparkSession, base: str) -> DataFrame:
 def explode_close_approaches(spark: SparkSession, base: str) -> DataFrame:
     """Every close approach of every object, with numeric velocity and distance."""
     objects = feed_objects(_responses(spark, base))
-    with_v = parse_once(objects.select("response_id", "date", "position", "object_id",
-                                       "_object_text"), _v=parse_object(F.col("_object_text")))
+    with_v = with_json_object(objects.select("response_id", "date", "position", "object_id",
+                                             "_object_text"), F.col("_object_text"), "_v")
     approaches = with_v.select(
         "response_id", "date", "position", "object_id",
         F.posexplode(F.try_variant_get("_v", "$.close_approach_data", "array<variant>"))
