@@ -37,6 +37,30 @@ def parse_object(text: Column) -> Column:
     return object_only(F.try_parse_json(text), text)
 
 
+def kind_of(schema: Column) -> Column:
+    """JSON type named by a ``schema_of_variant`` result (see ``json_kind``)."""
+    return (F.when(schema == "STRING", F.lit("string"))
+            .when(schema == "BOOLEAN", F.lit("boolean"))
+            .when(schema.isin(*_NUMBER_SCHEMAS) | schema.startswith("DECIMAL"), F.lit("number"))
+            .when(schema.startswith("OBJECT"), F.lit("object"))
+            .when(schema.startswith("ARRAY"), F.lit("array"))
+            .when(schema == "VOID", F.lit("null")))
+
+
+def struct_type(fields: dict[str, str]) -> str:
+    """DDL of a struct type with exactly these (possibly blank-holding) field names."""
+    return "struct<" + ", ".join(f"`{name}`: {t}" for name, t in fields.items()) + ">"
+
+
+def top_level(variant: Column, keys: list[str]) -> Column:
+    """The values of ``keys`` of a VARIANT object as a struct of VARIANTs.
+
+    One traversal of the object; null when the variant is not an object.
+    Key names match exactly.
+    """
+    return F.try_variant_get(variant, "$", struct_type({k: "variant" for k in keys}))
+
+
 def _at(variant: Column, path: str) -> Column:
     return F.call_function("variant_get", variant, F.lit(path))
 
@@ -46,13 +70,7 @@ def json_kind(variant: Column, path: str) -> Column:
 
     SQL null means the key is absent (or the variant itself is null).
     """
-    schema = F.schema_of_variant(_at(variant, path))
-    return (F.when(schema == "STRING", F.lit("string"))
-            .when(schema == "BOOLEAN", F.lit("boolean"))
-            .when(schema.isin(*_NUMBER_SCHEMAS) | schema.startswith("DECIMAL"), F.lit("number"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(schema == "VOID", F.lit("null")))
+    return kind_of(F.schema_of_variant(_at(variant, path)))
 
 
 def string_at(variant: Column, path: str) -> Column:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from apsis.functions.ids import stable_id
-from apsis.functions.json_values import json_kind, key_path
-from apsis.operators.common import parse_once, with_json_object
+from apsis.functions.json_values import kind_of, struct_type, top_level
+from apsis.operators.common import parse_once
 from apsis.functions.text import calendar_date, finite_decimal, to_float
 from apsis.schemas import MESSAGE_ID, NATURAL_KEY, RECORD_FIELDS, VALID
 
@@ -48,26 +48,43 @@ def inspect_messages(messages: DataFrame, value_col: str = "value") -> DataFrame
     unless its source key holds the right JSON type and a readable value.
     """
     text = F.col(value_col).cast("string")
-    parsed = with_json_object(parse_once(messages, _text=text), F.try_validate_utf8(F.col("_text")),
-                              "_v")
-    v = F.col("_v")
-    kinds = {out: json_kind(v, key_path(key)) for out, key in _STRING_FIELDS}
-    kinds["hazard"] = json_kind(v, key_path(_HAZARD_KEY))
-    kinds["diameter"] = json_kind(v, key_path(_DIAMETER_KEY))
-    kinds["min"] = json_kind(v, key_path(_DIAMETER_KEY, "min"))
-    kinds["max"] = json_kind(v, key_path(_DIAMETER_KEY, "max"))
-    kinds["id"] = json_kind(v, key_path("id"))
-    typed = parse_once(
+    parsed = parse_once(messages, _text=text, _pj=F.try_parse_json(F.try_validate_utf8(text)))
+    pj = F.col("_pj")
+    trimmed = F.trim(F.col("_text"))
+    brackets = trimmed.startswith("{") & trimmed.endswith("}")
+    # One traversal gives every top-level value as a small VARIANT; a second
+    # casts them all to their target types (a mistyped field becomes null).
+    values = {key: "string" for _, key in _STRING_FIELDS}
+    values.update({"id": "string", _HAZARD_KEY: "boolean",
+                   _DIAMETER_KEY: "struct<min: string, max: string>"})
+    fields = parse_once(
         parsed,
-        _is_object=v.isNotNull(),
+        _f=F.when(brackets, top_level(pj, [k for _, k in _STRING_FIELDS]
+                                      + ["id", _HAZARD_KEY, _DIAMETER_KEY])),
+        _x=F.try_variant_get(pj, "$", struct_type(values)),
+    ).drop("_pj")
+    f = F.col("_f")
+    diameter = F.try_variant_get(f[_DIAMETER_KEY], "$", struct_type({"min": "variant",
+                                                                     "max": "variant"}))
+    kinds = {out: kind_of(F.schema_of_variant(f[key])) for out, key in _STRING_FIELDS}
+    kinds["hazard"] = kind_of(F.schema_of_variant(f[_HAZARD_KEY]))
+    kinds["diameter"] = kind_of(F.schema_of_variant(f[_DIAMETER_KEY]))
+    kinds["id"] = kind_of(F.schema_of_variant(f["id"]))
+    typed = parse_once(
+        fields,
+        _is_object=f.isNotNull(),
+        _diameter=diameter,
         **{"_k_" + name: kind for name, kind in kinds.items()},
-        **{"_s_" + out: F.variant_get(v, key_path(key), "string") for out, key in _STRING_FIELDS},
-        _s_min=F.variant_get(v, key_path(_DIAMETER_KEY, "min"), "string"),
-        _s_max=F.variant_get(v, key_path(_DIAMETER_KEY, "max"), "string"),
-        _b_hazard=F.variant_get(v, key_path(_HAZARD_KEY), "boolean"),
-        _s_id=F.variant_get(v, key_path("id"), "string"),
-    ).drop("_v")
-    k = {name: F.col("_k_" + name) for name in kinds}
+        **{"_s_" + out: F.col("_x")[key] for out, key in _STRING_FIELDS},
+        _s_min=F.col("_x")[_DIAMETER_KEY]["min"],
+        _s_max=F.col("_x")[_DIAMETER_KEY]["max"],
+        _b_hazard=F.col("_x")[_HAZARD_KEY],
+        _s_id=F.col("_x")["id"],
+    ).drop("_f", "_x")
+    typed = parse_once(typed, _k_min=kind_of(F.schema_of_variant(F.col("_diameter")["min"])),
+                       _k_max=kind_of(F.schema_of_variant(F.col("_diameter")["max"]))
+                       ).drop("_diameter")
+    k = {name: F.col("_k_" + name) for name in [*kinds, "min", "max"]}
 
     def typed_string(out: str) -> Column:
         return F.when(k[out] == "string", F.col("_s_" + out))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from apsis.operators.approaches import latest_per_key, size_band, top_k_per_group
 from apsis.operators.messages import inspect_messages, valid_messages
 from apsis.schemas import RECORD_FIELDS
-from apsis.sources.tables import read_table
+from apsis.sources.tables import read_for_parsing, read_table
 
 AU_KM = 149597870.7
 LUNAR_DISTANCE_KM = 384400.0
@@ -21,7 +21,7 @@ CLOSE_CALL_KM = 7479893.5
 
 
 def current_approaches(spark: SparkSession, base: str) -> DataFrame:
-    inspected = inspect_messages(read_table(spark, base, "neo_messages"))
+    inspected = inspect_messages(read_for_parsing(spark, base, "neo_messages"))
     valid = valid_messages(inspected, "timestamp", *RECORD_FIELDS)
     return latest_per_key(valid)
 

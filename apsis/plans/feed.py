@@ -21,7 +21,7 @@ from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
 from apsis.sinks.store import RecordStore
 from apsis.sinks.topic import encode_json, producer_message, write_topic
-from apsis.sources.tables import read_table
+from apsis.sources.tables import read_for_parsing, read_table
 
 FLAT_OBJECT = ["response_id", "date", "position", "name", "diameter_min", "diameter_max",
                "hazardous", "approach_count", "close_approach_date", "velocity_text",
@@ -29,7 +29,7 @@ FLAT_OBJECT = ["response_id", "date", "position", "name", "diameter_min", "diame
 
 
 def _responses(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "feed_responses")
+    return read_for_parsing(spark, base, "feed_responses")
 
 
 def fetch_status(responses: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def _publishable(objects: DataFrame) -> DataFrame:
 
 
 def publish_responses(responses: DataFrame, out: str, topic: str = "neo.close_approaches",
-                      partitions: int = 4) -> DataFrame:
+                      partitions: int = 4, mode: str = "append") -> DataFrame:
     """Flatten ok responses into producer messages and publish them.
 
     Writes ``out``/published (one row per valid object, with a fresh random
@@ -126,20 +126,20 @@ def publish_responses(responses: DataFrame, out: str, topic: str = "neo.close_ap
     """
     objects = flat_objects_with_text(responses)
     valid = _publishable(objects).distinct().withColumn("message_id", F.expr("uuid()"))
-    published = write_parquet(valid.select(*PUBLISHED), f"{out}/published", mode="append")
+    published = write_parquet(valid.select(*PUBLISHED), f"{out}/published", mode=mode)
     message = producer_message(
         F.col("date"), F.col("name"), F.col("estimated_diameter_min"),
         F.col("estimated_diameter_max"), F.col("is_potentially_hazardous"),
         F.col("close_approach_date"), F.col("relative_velocity"), F.col("miss_distance"),
         F.col("message_id"))
     write_topic(published.select(encode_json(message).alias("value")), f"{out}/topic", topic,
-                partitions=partitions)
+                partitions=partitions, mode=mode)
     rejects = objects.where(F.col("reason") != VALID).select(
         "response_id", "date", F.col("position").cast("int").alias("position"), "reason",
         F.col("_object_text").alias("raw_text")).distinct()
-    write_parquet(rejects, f"{out}/rejects", mode="append")
+    write_parquet(rejects, f"{out}/rejects", mode=mode)
     failed = fetch_status(responses).where(F.col("status") != "ok")
-    write_parquet(failed, f"{out}/failed_windows", mode="append")
+    write_parquet(failed, f"{out}/failed_windows", mode=mode)
     return published
 
 

@@ -11,7 +11,7 @@ from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
 from apsis.sinks.topic import encode_records, write_topic
 from apsis.sinks.store import RecordStore
-from apsis.sources.tables import read_table
+from apsis.sources.tables import read_for_parsing, read_table
 from apsis.plans.approaches import current_approaches
 
 
@@ -122,7 +122,7 @@ def hazard_flag_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _valid_keys(spark: SparkSession, base: str) -> DataFrame:
-    inspected = inspect_messages(read_table(spark, base, "neo_messages"))
+    inspected = inspect_messages(read_for_parsing(spark, base, "neo_messages"))
     return inspected.where(F.col("reason") == VALID).select(*NATURAL_KEY)
 
 

@@ -55,7 +55,7 @@ def encode_records(records: DataFrame) -> DataFrame:
 
 
 def write_topic(messages: DataFrame, folder: str, topic: str, partitions: int = 4,
-                records_per_file: int = 1000) -> DataFrame:
+                records_per_file: int = 1000, mode: str = "append") -> DataFrame:
     """Append ``messages`` (a ``value`` column, others kept) to a topic folder.
 
     Rows are spread over ``partitions`` topic partitions by Spark partition,
@@ -68,7 +68,7 @@ def write_topic(messages: DataFrame, folder: str, topic: str, partitions: int =
         F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
         F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
-    (envelope.write.mode("append").option("maxRecordsPerFile", records_per_file)
+    (envelope.write.mode(mode).option("maxRecordsPerFile", records_per_file)
      .parquet(folder))
     return messages.sparkSession.read.parquet(folder)
 

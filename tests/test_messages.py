@@ -64,7 +64,12 @@ def test_reject_reasons_in_order(spark):
         GOOD.replace('"7580603.623832072"', '"Infinity"'): "bad_number",
         GOOD.replace('"Date": "2024-09-27"', '"Date": "2024-02-30"'): "bad_date",
         GOOD.replace('"Close Approach Date": "2024-09-27"', '"Close Approach Date": "2024-09"'): "bad_date",
-        GOOD.replace('"date"', '"DATE"'): "valid",
+        GOOD.replace('"Date"', '"DATE"'): "missing_field",
+        GOOD.replace('"Name": "(2024 SY2)"', '"Name": {"a": 1}'): "malformed",
+        GOOD.replace('"Name": "(2024 SY2)"', '"Name": 5'): "malformed",
+        GOOD.replace('false', '"false"'): "malformed",
+        GOOD.replace('"8.7240830597"', '8.7240830597'): "malformed",
+        GOOD + " trailing": "malformed",
         GOOD.replace('"id": "x"', '"id": "x", "ID": 5'): "valid",
     }
     got = [r.reason for r in inspect_messages(_values(spark, *cases)).orderBy("offset").collect()]
