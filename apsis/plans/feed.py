@@ -277,3 +277,24 @@ def feed_catalog_diameter_check(spark: SparkSession, base: str,
         "response_id", "date", F.col("position").cast("int").alias("position"),
         F.col("_neo_id").alias("object_id"), F.col("diameter_max").alias("feed_diameter_max"),
         "catalog_diameter_max", rel.alias("rel_diff"))
+
+
+def land_feed_windows(runs: DataFrame, transport, out: str) -> DataFrame:
+    """Fetch every valid run's window in parallel, land it, and report its status.
+
+    Responses land at ``out``/responses (the ``feed_responses`` layout);
+    the result has one row per fetch with its status and counts, plus one
+    ``invalid_window`` row per run whose lookback is negative, so no run
+    disappears silently.
+    """
+    from apsis.sources.feed_fetch import fetch_windows
+
+    bounds = window_bounds(runs)
+    landed = fetch_windows(bounds.where("valid"), transport, f"{out}/responses")
+    invalid = bounds.where(~F.col("valid")).select(
+        F.lit(None).cast("bigint").alias("response_id"), "run_id",
+        F.date_format("window_start", "yyyy-MM-dd").alias("window_start"),
+        F.date_format("window_end", "yyyy-MM-dd").alias("window_end"),
+        F.lit("invalid_window").alias("status"), F.lit(0).alias("date_count"),
+        F.lit(0).cast("bigint").alias("object_count"))
+    return fetch_status(landed).unionByName(invalid)
