@@ -144,3 +144,15 @@ MESSAGE_ID_COLLISIONS_SQL = "WITH" + CHECKED_MESSAGES + """
 SELECT message_id, count(*) AS messages, count(DISTINCT value) AS distinct_values
 FROM distinct_messages WHERE message_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """
+
+# Unexpected top-level keys of JSON-object messages, with how many messages carry them.
+UNEXPECTED_KEYS_SQL = "WITH" + CHECKED_MESSAGES + """
+, keyed AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", unnest(json_keys(value_json)) AS key_name
+  FROM (SELECT topic, "partition", "offset", "timestamp", CAST(decode(value) AS JSON) AS value_json
+        FROM distinct_messages WHERE is_object))
+SELECT key_name, count(*) AS messages, min("timestamp") AS first_seen FROM keyed
+WHERE key_name NOT IN ('id', 'Date', 'Name', 'Estimated Diameter (km)', 'Is Potentially Hazardous',
+                       'Close Approach Date', 'Relative Velocity (km/s)', 'Miss Distance (km)')
+GROUP BY key_name
+"""

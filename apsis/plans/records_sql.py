@@ -4,6 +4,7 @@ The tables are views named after themselves; ``CHECKED_MESSAGES`` comes
 from ``messages_sql`` where a job also reads the topic.
 """
 
+from apsis.plans.approaches_sql import CURRENT
 from apsis.plans.messages_sql import CHECKED_MESSAGES, STABLE_ID
 
 # Each stored row's id next to the stable id of its natural key.
@@ -96,3 +97,17 @@ UNSEEN_CATALOG_SQL = "WITH" + CHECKED_MESSAGES + """
 SELECT neo_id, name, is_potentially_hazardous FROM neo_catalog
 WHERE name NOT IN (SELECT name FROM valid)
 """
+
+# The stored table after upserting every current approach by natural key.
+MERGED_TABLE_SQL = CURRENT + """
+SELECT id, date, name, estimated_diameter_min, estimated_diameter_max, is_potentially_hazardous,
+       close_approach_date, relative_velocity, miss_distance
+FROM neo_records r
+WHERE date IS NULL OR name IS NULL OR close_approach_date IS NULL
+   OR NOT EXISTS (SELECT 1 FROM cur c WHERE c.date = r.date AND c.name = r.name
+                  AND c.close_approach_date = r.close_approach_date)
+UNION ALL
+SELECT """ + STABLE_ID + """ AS id, date, name, estimated_diameter_min, estimated_diameter_max,
+       is_potentially_hazardous, close_approach_date, relative_velocity, miss_distance
+FROM cur
+"""
