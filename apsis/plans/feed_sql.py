@@ -10,3 +10,43 @@ SELECT run_id,
        coalesce(lookback_days, 7) >= 0 AS valid
 FROM run_requests
 """
+
+# Each distinct landed response with its status and date / object counts.
+_CHECKED_RESPONSES = """
+WITH r AS (SELECT DISTINCT * FROM feed_responses),
+s AS (
+  SELECT *, CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'failed'
+                 WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed'
+                 WHEN coalesce(json_type(body, '$.near_earth_objects'), 'NULL') <> 'OBJECT' THEN 'empty'
+                 ELSE 'ok' END AS status
+  FROM r),
+entries AS (
+  SELECT response_id, unnest(json_keys(body, '$.near_earth_objects')) AS date,
+         body -> '$.near_earth_objects' AS neo
+  FROM s WHERE status = 'ok'),
+counted AS (
+  SELECT response_id, date, coalesce(json_array_length(neo -> date), 0) AS n FROM entries)
+"""
+
+FETCH_STATUS_SQL = _CHECKED_RESPONSES + """
+SELECT s.response_id, s.run_id, s.window_start, s.window_end, s.status,
+       CAST(coalesce(c.dates, 0) AS INTEGER) AS date_count, coalesce(c.objects, 0) AS object_count
+FROM s LEFT JOIN (SELECT response_id, count(*) AS dates, sum(n) AS objects
+                  FROM counted GROUP BY response_id) c USING (response_id)
+"""
+
+# Object count per (ok response, date key).
+DATE_ENTRIES_SQL = _CHECKED_RESPONSES + """
+SELECT response_id, date, sum(n) AS object_count FROM counted GROUP BY ALL
+"""
+
+# Dates of 2024 that no ok response covers, with the fetches whose window held them.
+UNCOVERED_DATES_SQL = _CHECKED_RESPONSES + """
+, days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+covered AS (SELECT DISTINCT TRY_CAST(date AS DATE) AS date FROM counted),
+windows AS (SELECT DISTINCT response_id, TRY_CAST(window_start AS DATE) AS ws,
+                   TRY_CAST(window_end AS DATE) AS we FROM feed_responses)
+SELECT d.date, (SELECT count(DISTINCT response_id) FROM windows w
+                WHERE d.date BETWEEN w.ws AND w.we) AS attempts
+FROM days d WHERE d.date NOT IN (SELECT date FROM covered WHERE date IS NOT NULL)
+"""
