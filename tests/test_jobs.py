@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apsis.operators.components import connected_components
-from apsis.plans import approaches, connectors, models, offsets, offsets_sql
+from apsis.plans import approaches, connectors, identity, identity_sql, models, offsets, offsets_sql
 from apsis.plans.feed import land_feed_windows
 from apsis.plans.identity import identity_groups
 from apsis.schemas import RECORD_COLUMNS
@@ -25,6 +25,7 @@ from tests.conftest import assert_same_rows, rows_of
     (offsets.consumer_lag_by_partition, offsets_sql.CONSUMER_LAG_SQL),
     (offsets.commit_log_consistency, offsets_sql.COMMIT_LOG_CHECK_SQL),
     (replay.paced_topic_replay, offsets_sql.REPLAYED_MESSAGES_SQL),
+    (identity.object_identity_resolution, identity_sql.NAME_GROUPS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_reference_sql(spark, base, duck, job, sql):
     assert_same_rows(job(spark, base), duck, sql)
