@@ -16,6 +16,11 @@ CASES = [
     (feed.feed_fetch_status, feed_sql.FETCH_STATUS_SQL),
     (feed.explode_feed_dates, feed_sql.DATE_ENTRIES_SQL),
     (feed.run_coverage_gaps, feed_sql.UNCOVERED_DATES_SQL),
+    (feed.flatten_feed_objects, feed_sql.FLAT_OBJECTS_SQL),
+    (feed.ingest_feed_to_records, feed_sql.INGESTED_RECORDS_SQL),
+    (feed.feed_catalog_diameter_check, feed_sql.CATALOG_DIAMETER_DIFFERENCES_SQL),
+    (feed.feed_revisions, feed_sql.REVISED_OBJECTS_SQL),
+    (feed.object_attribute_history, feed_sql.ATTRIBUTE_VERSIONS_SQL),
 ]
 
 
@@ -24,6 +29,18 @@ def test_matches_reference_sql(spark, base, duck, job, query):
     assert_same_rows(job(spark, base), duck, query)
 
 
+def test_daily_run_stores_its_window(spark, base, duck):
+    sql = feed_sql.DAILY_RUN_RECORDS_SQL.replace("2024-03-15", "2024-02-05")
+    got = feed.daily_run_records(spark, base, run_date="2024-02-05")
+    assert got.count() > 0
+    assert_same_rows(got, duck, sql)
+
+
+def test_stream_publishes_what_the_batch_does(spark, base, duck):
+    from apsis.streaming.replay import stream_feed_to_topic
+    assert_same_rows(stream_feed_to_topic(spark, base), duck, feed_sql.PUBLISHED_OBJECTS_SQL)
+
+
 # A made-up feed object for the tests below.
 OBJECT = ('{"id": "1", "name": "(made up)", "estimated_diameter": {"kilometers": '
           '{"estimated_diameter_min": 0.1, "estimated_diameter_max": 0.2}}, '
