@@ -175,3 +175,32 @@ SELECT object_id, fetched_at AS valid_from,
        lead(fetched_at) OVER (PARTITION BY object_id ORDER BY fetched_at) IS NULL AS is_current
 FROM marked WHERE starts
 """
+
+# Every close approach of every object of every ok response.
+ALL_APPROACHES_SQL = FEED_OBJECTS + r"""
+, approaches AS (
+  SELECT response_id, date, position, object_id,
+         from_json(json_extract(o, '$.close_approach_data'), '["JSON"]') AS lst
+  FROM raw_objects JOIN objs USING (response_id, date, position)
+  WHERE json_type(o, '$.close_approach_data') = 'ARRAY'),
+each AS (
+  SELECT response_id, date, position, object_id,
+         CAST(unnest(range(len(lst))) AS INTEGER) AS approach_index, unnest(lst) AS a
+  FROM approaches),
+texts AS (
+  SELECT *,
+    CASE WHEN json_type(a, '$.close_approach_date') = 'VARCHAR' THEN a ->> 'close_approach_date' END AS cad,
+    CASE WHEN json_type(a, '$.relative_velocity.kilometers_per_second') = 'VARCHAR'
+         THEN json_extract_string(a, '$.relative_velocity.kilometers_per_second') END AS v,
+    CASE WHEN json_type(a, '$.miss_distance.kilometers') = 'VARCHAR'
+         THEN json_extract_string(a, '$.miss_distance.kilometers') END AS d,
+    CASE WHEN json_type(a, '$.orbiting_body') = 'VARCHAR' THEN a ->> 'orbiting_body' END AS orbiting_body
+  FROM each)
+SELECT response_id, date, position, approach_index, object_id, cad AS close_approach_date,
+  CASE WHEN regexp_full_match(v, """ + _DECIMAL + """) AND isfinite(TRY_CAST(v AS DOUBLE))
+       THEN CAST(v AS DOUBLE) END AS velocity_kps,
+  CASE WHEN regexp_full_match(d, """ + _DECIMAL + """) AND isfinite(TRY_CAST(d AS DOUBLE))
+       THEN CAST(d AS DOUBLE) END AS miss_km,
+  orbiting_body
+FROM texts
+"""

@@ -21,6 +21,7 @@ CASES = [
     (feed.feed_catalog_diameter_check, feed_sql.CATALOG_DIAMETER_DIFFERENCES_SQL),
     (feed.feed_revisions, feed_sql.REVISED_OBJECTS_SQL),
     (feed.object_attribute_history, feed_sql.ATTRIBUTE_VERSIONS_SQL),
+    (feed.explode_close_approaches, feed_sql.ALL_APPROACHES_SQL),
 ]
 
 
