@@ -22,23 +22,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 36
 def batch_sizes(query: StreamingQuery) -> list[int]:
     """Input rows of each micro-batch the query ran (from its progress reports)."""
     return [p["numInputRows"] for p in query.recentProgress if p.get("numInputRows")]
-
-
-def snapshot_writer(path: str):
-    """A foreachBatch function that writes a complete result per micro-batch.
-
-    Each epoch's result goes to its own folder (a replay rewrites it); the
-    latest epoch is the current result.
-    """
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch:012d}")
-    return write
-
-
-def read_latest_snapshot(spark, path: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = sorted(s.getPath().getName() for s in fs.listStatus(root)
-                    if s.getPath().getName().startswith("epoch="))
-    return spark.read.parquet(f"{path}/{epochs[-1]}")
