@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -53,21 +53,32 @@ def approach_features(approaches: DataFrame) -> DataFrame:
 
 
 def hazard_classifier(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    """Logistic regression of the hazard flag on size, speed and miss distance.
-
-    Objects, not approaches, are split into training and held-out sets (by a
-    hash of the name), so an object's repeated passes never sit on both
-    sides.  Returns the held-out approaches with their predicted probability
-    and label, plus the held-out accuracy on every row.
+    """Gradient-boosted trees predicting the hazard flag from size, speed and miss distance.
+
+    The flag follows size thresholds rather than a linear trend, so trees
+    fit it where a linear model cannot; they need no feature scaling.
+
+    Besides the approach's own log size, speed and log miss distance, the
+    catalog's absolute magnitude of the object (matched on exact name, the
+    smallest neo_id when several rows share it) is a second size measure;
+    objects the catalog lacks get the training mean.  Objects, not
+    approaches, are split into training and held-out sets (by a hash of the
+    name), so an object's repeated passes never sit on both sides.  Returns
+    the held-out approaches with their predicted probability and label, plus
+    the held-out accuracy on every row.
     """
-    feats = approach_features(current_approaches(spark, base)).withColumn(
-        "label", F.col("is_potentially_hazardous").cast("double"))
+    catalog = (read_table(spark, base, "neo_catalog").groupBy("name")
+               .agg(F.min_by("absolute_magnitude_h", "neo_id").alias("absolute_magnitude")))
+    feats = (approach_features(current_approaches(spark, base))
+             .join(catalog, "name", "left")
+             .withColumn("label", F.col("is_potentially_hazardous").cast("double")))
     held_out = F.pmod(F.xxhash64(F.lit(seed), "name"), F.lit(5)) == 0
     train, test = feats.where(~held_out), feats.where(held_out)
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)])
+        Imputer(inputCols=["absolute_magnitude"], outputCols=["absolute_magnitude_filled"]),
+        VectorAssembler(inputCols=FEATURES + ["absolute_magnitude_filled"], outputCol="features"),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4,
+                      seed=seed)])
     model = pipeline.fit(train)
     scored = model.transform(test).select(
         "id", "date", "name", "is_potentially_hazardous",
