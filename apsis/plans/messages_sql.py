@@ -156,3 +156,28 @@ WHERE key_name NOT IN ('id', 'Date', 'Name', 'Estimated Diameter (km)', 'Is Pote
                        'Close Approach Date', 'Relative Velocity (km/s)', 'Miss Distance (km)')
 GROUP BY key_name
 """
+
+# The flat eight-field parse of every landed row: exact key names, right JSON types, else null.
+FLAT_SCHEMA_PARSE_SQL = """
+WITH src AS (SELECT topic, "partition", "offset", try(decode(value)) AS txt FROM neo_messages),
+obj AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                 THEN txt::JSON END AS j
+  FROM src)
+SELECT topic, "partition", "offset",
+  CASE WHEN json_type(j, '$.date') = 'VARCHAR' THEN j ->> 'date' END AS date,
+  CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN j ->> 'name' END AS name,
+  CASE WHEN json_type(j, '$.estimated_diameter_min') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+       THEN CAST(j ->> 'estimated_diameter_min' AS FLOAT) END AS estimated_diameter_min,
+  CASE WHEN json_type(j, '$.estimated_diameter_max') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+       THEN CAST(j ->> 'estimated_diameter_max' AS FLOAT) END AS estimated_diameter_max,
+  CASE WHEN json_type(j, '$.is_potentially_hazardous') = 'BOOLEAN'
+       THEN CAST(j -> 'is_potentially_hazardous' AS BOOLEAN) END AS is_potentially_hazardous,
+  CASE WHEN json_type(j, '$.close_approach_date') = 'VARCHAR'
+       THEN j ->> 'close_approach_date' END AS close_approach_date,
+  CASE WHEN json_type(j, '$.relative_velocity') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+       THEN CAST(j ->> 'relative_velocity' AS FLOAT) END AS relative_velocity,
+  CASE WHEN json_type(j, '$.miss_distance') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+       THEN CAST(j ->> 'miss_distance' AS FLOAT) END AS miss_distance
+FROM obj
+"""

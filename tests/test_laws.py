@@ -109,3 +109,26 @@ def test_encoded_records_read_back(spark, base):
                 assert diam[key] is None
             else:
                 assert _f32(diam[key]) == value
+
+
+def test_cleaned_table_keeps_one_stored_row_per_key(spark, base, duck):
+    from apsis.plans.messages_sql import STABLE_ID
+
+    stored = {}
+    for row in duck.execute("""
+            SELECT date, name, close_approach_date, estimated_diameter_min, estimated_diameter_max,
+                   is_potentially_hazardous, relative_velocity, miss_distance, """ + STABLE_ID + """
+            FROM neo_records
+            WHERE date IS NOT NULL AND name IS NOT NULL AND close_approach_date IS NOT NULL
+            """).fetchall():
+        stored.setdefault(row[:3], []).append(row[3:])
+    got = records.dedup_stored_records(spark, base).collect()
+    assert len(got) == len(stored)
+    for r in got:
+        key = (r["date"], r["name"], r["close_approach_date"])
+        copies = stored[key]
+        assert r["copies"] == len(copies) and r["id"] == copies[0][-1]
+        values = (r["estimated_diameter_min"], r["estimated_diameter_max"],
+                  r["is_potentially_hazardous"], r["relative_velocity"], r["miss_distance"])
+        assert any(all(a == b or (a != a and b != b) for a, b in zip(values, c[:-1]))
+                   for c in copies)
