@@ -7,7 +7,7 @@ import math
 import struct
 from collections import Counter
 
-from pyspark.sql import functions as F
+import pytest
 
 from apsis.plans import approaches, messages, records
 from apsis.plans.approaches_sql import CURRENT
@@ -132,3 +132,24 @@ def test_cleaned_table_keeps_one_stored_row_per_key(spark, base, duck):
                   r["is_potentially_hazardous"], r["relative_velocity"], r["miss_distance"])
         assert any(all(a == b or (a != a and b != b) for a, b in zip(values, c[:-1]))
                    for c in copies)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_keeps_reason_and_raw_text(spark, scale):
+    import duckdb
+
+    from apsis.streaming import monitors
+    from tests.conftest import data_dir
+
+    folder = data_dir(scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW neo_messages AS SELECT * FROM read_parquet('{folder}/neo_messages.parquet')")
+    want = Counter(
+        (t, p, o, reason, None if value is None else bytes(value).decode("utf-8", "replace"))
+        for t, p, o, reason, value in con.execute("WITH" + CHECKED_MESSAGES + """
+            SELECT topic, "partition", "offset", reason, value FROM distinct_messages
+            WHERE reason <> 'valid'""").fetchall())
+    for job in (messages.quarantine_bad_messages, monitors.stream_quarantine):
+        got = Counter(tuple(r) for r in job(spark, folder).select(
+            "topic", "partition", "offset", "reason", "raw_text").collect())
+        assert got == want
