@@ -51,3 +51,11 @@ SELECT v.topic, v."partition", v."offset", """ + STABLE_ID + """ AS id, date, na
 FROM valid v LEFT JOIN points p USING (topic, "partition")
 WHERE v."offset" >= coalesce(p.resume_offset, 0)
 """
+
+# Rejected messages per reason and publish hour.
+REJECTS_PER_REASON_HOUR_SQL = "WITH" + CHECKED_MESSAGES + """
+SELECT reason, time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS messages
+FROM distinct_messages WHERE reason <> 'valid' GROUP BY ALL
+"""
