@@ -1,12 +1,12 @@
-"""The consumer's original parse of topic values against the flat schema.
+"""A plain parse of topic values against the fixed flat-record schema.
 
 Each value is read as UTF-8 text and, when it is a JSON object, each of the
 eight flat-record fields takes the value of the key with exactly that name
 and the right JSON type: strings for the dates and the name, numbers for the
 four measures (narrowed to 32-bit floats), a boolean for the hazard flag.
 Anything else is null.  Producer-shaped messages use other key names, so
-they come out as eight nulls: the mismatch between the two halves of the
-original pipeline, kept visible on purpose.
+they come out as eight nulls: a direct parse cannot read them, which is
+why messages go through the conforming step before they are stored.
 """
 
 from __future__ import annotations
