@@ -153,3 +153,36 @@ def test_quarantine_keeps_reason_and_raw_text(spark, scale):
         got = Counter(tuple(r) for r in job(spark, folder).select(
             "topic", "partition", "offset", "reason", "raw_text").collect())
         assert got == want
+
+
+def test_stream_dedup_emits_each_approach_at_most_once(spark, base, duck):
+    from apsis.streaming import monitors
+
+    rows = monitors.stream_dedup_messages(spark, base).collect()
+    keys = Counter((r["date"], r["name"], r["close_approach_date"]) for r in rows)
+    assert keys and max(keys.values()) == 1
+    population = Counter(row[1:] for row in sql_rows(duck, STORED_FORM_OF_VALID_MESSAGES_SQL))
+    for r in rows:
+        assert tuple(_norm_row(r[1:9])) in population
+
+
+def _norm_row(values):
+    from tests.conftest import _norm
+    return [_norm(v) for v in values]
+
+
+def test_closed_windows_never_exceed_the_exact_counts(spark, base, duck):
+    from apsis.streaming import monitors
+
+    exact = {d: (n, h) for d, n, h in duck.execute("WITH" + CHECKED_MESSAGES + """
+        SELECT date, count(*), count(*) FILTER (WHERE is_potentially_hazardous)
+        FROM valid GROUP BY date""").fetchall()}
+    newest = max(exact)
+    rows = monitors.stream_closed_window_hazard_counts(spark, base).collect()
+    assert rows
+    for r in rows:
+        day = r["window_start"].strftime("%Y-%m-%d")
+        assert (r["window_end"] - r["window_start"]).days == 1
+        assert day in exact and r["messages"] <= exact[day][0]
+        assert r["hazardous_messages"] <= exact[day][1]
+        assert day < newest
