@@ -17,24 +17,30 @@ def key_path(*keys: str) -> str:
     return "$" + "".join('["' + k + '"]' for k in keys)
 
 
-def object_only(parsed: Column, text: Column) -> Column:
-    """``parsed`` (the VARIANT of ``text``) when ``text`` is one complete JSON object.
+def parse_enclosed(text: Column) -> Column:
+    """VARIANT of the array [text, 1], for ``object_only``.
 
-    Null, empty, truncated or non-object text (arrays, scalars) gives null.
-    The bracket test rejects text with trailing content after the object.
+    The parser ignores what follows a complete value; inside an array, such
+    content either breaks the parse or moves the closing 1.
     """
-    trimmed = F.trim(text)
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}")
-                  & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one complete JSON object, else null.
+def object_only(enclosed: Column) -> Column:
+    """The text's own VARIANT if ``parse_enclosed`` found exactly one JSON object.
 
-    As a single expression this parses twice; jobs use
-    ``apsis.operators.common.with_json_object`` to parse once per row.
+    Null, empty, truncated or non-object text, and text after the object, give
+    null; white space around the object is allowed.
     """
-    return object_only(F.try_parse_json(text), text)
+    first = F.try_variant_get(enclosed, "$[0]", "variant")
+    single = ((F.try_variant_get(enclosed, "$[1]", "int") == 1)
+              & F.try_variant_get(enclosed, "$[2]", "variant").isNull())
+    return F.when(single & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
+def parse_object(text: Column) -> Column:
+    """VARIANT of ``text`` when it is one complete JSON object, else null."""
+    return object_only(parse_enclosed(text))
 
 
 def kind_of(schema: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from apsis.functions.json_values import object_only
+from apsis.functions.json_values import object_only, parse_enclosed
 
 
 def parse_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -19,6 +19,6 @@ def with_json_object(df: DataFrame, text: Column, out: str) -> DataFrame:
     The text is parsed exactly once per row; the object test reads the
     parsed value.
     """
-    parsed = parse_once(df, _pj_text=text, _pj=F.try_parse_json(text))
-    checked = parse_once(parsed, **{out: object_only(F.col("_pj"), F.col("_pj_text"))})
-    return checked.drop("_pj", "_pj_text")
+    parsed = parse_once(df, _pj=parse_enclosed(text))
+    checked = parse_once(parsed, **{out: object_only(F.col("_pj"))})
+    return checked.drop("_pj")

@@ -17,7 +17,7 @@ from apsis.functions.text import calendar_date, finite_decimal
 from apsis.operators.common import parse_once, with_json_object
 from apsis.schemas import VALID
 
-_BODY_SCHEMA = "near_earth_objects string, _corrupt string"
+_BODY_SCHEMA = "body struct<near_earth_objects: string>, last int, _corrupt string"
 _KM = "$.estimated_diameter.kilometers"
 _FIRST = "$.close_approach_data[0]"
 
@@ -29,13 +29,17 @@ def with_fetch_status(responses: DataFrame) -> DataFrame:
     when the body is null or not one complete JSON object; else 'empty' when
     it has no 'near_earth_objects' object; else 'ok'.
     """
-    trimmed = F.trim("body")
+    # The parser ignores what follows a complete value, so the body is enclosed
+    # in an object whose last key is read only if the body ends where it should.
+    enclosed = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"last":1}'))
+    strict = {"allowSingleQuotes": "false"}
     parsed = parse_once(responses, _doc=F.from_json(
-        "body", _BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}))
-    neo = F.from_json(F.col("_doc.near_earth_objects"), "map<string,string>")
-    complete = (F.col("body").isNotNull() & F.col("_doc._corrupt").isNull()
-                & trimmed.startswith("{") & trimmed.endswith("}"))
-    checked = parse_once(parsed, _neo=neo)
+        enclosed, _BODY_SCHEMA, {**strict, "columnNameOfCorruptRecord": "_corrupt"}))
+    complete = F.coalesce(F.col("_doc._corrupt").isNull() & F.col("_doc.body").isNotNull()
+                          & (F.col("_doc.last") == 1), F.lit(False))
+    # Read as a map from the body itself: a quoted text is no map.
+    checked = parse_once(parsed, _neo=F.from_json(
+        "body", "near_earth_objects map<string,string>", strict)["near_earth_objects"])
     status = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("failed"))
               .when(~complete, F.lit("malformed"))
               .when(F.col("_neo").isNull(), F.lit("empty"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from apsis.functions.ids import stable_id
-from apsis.functions.json_values import kind_of, struct_type, top_level
+from apsis.functions.json_values import kind_of, object_only, parse_enclosed, struct_type, top_level
 from apsis.operators.common import parse_once
 from apsis.functions.text import calendar_date, finite_decimal, to_float
 from apsis.schemas import MESSAGE_ID, NATURAL_KEY, RECORD_FIELDS, VALID
@@ -48,10 +48,9 @@ def inspect_messages(messages: DataFrame, value_col: str = "value") -> DataFrame
     unless its source key holds the right JSON type and a readable value.
     """
     text = F.col(value_col).cast("string")
-    parsed = parse_once(messages, _text=text, _pj=F.try_parse_json(F.try_validate_utf8(text)))
+    enclosed = parse_once(messages, _text=text, _enclosed=parse_enclosed(F.try_validate_utf8(text)))
+    parsed = parse_once(enclosed, _pj=object_only(F.col("_enclosed"))).drop("_enclosed")
     pj = F.col("_pj")
-    trimmed = F.trim(F.col("_text"))
-    brackets = trimmed.startswith("{") & trimmed.endswith("}")
     # One traversal gives every top-level value as a small VARIANT; a second
     # casts them all to their target types (a mistyped field becomes null).
     values = {key: "string" for _, key in _STRING_FIELDS}
@@ -59,8 +58,7 @@ def inspect_messages(messages: DataFrame, value_col: str = "value") -> DataFrame
                    _DIAMETER_KEY: "struct<min: string, max: string>"})
     fields = parse_once(
         parsed,
-        _f=F.when(brackets, top_level(pj, [k for _, k in _STRING_FIELDS]
-                                      + ["id", _HAZARD_KEY, _DIAMETER_KEY])),
+        _f=top_level(pj, [k for _, k in _STRING_FIELDS] + ["id", _HAZARD_KEY, _DIAMETER_KEY]),
         _x=F.try_variant_get(pj, "$", struct_type(values)),
     ).drop("_pj")
     f = F.col("_f")
