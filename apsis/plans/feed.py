@@ -226,7 +226,7 @@ def run_coverage_gaps(spark: SparkSession, base: str, first: str = "2024-01-01",
     """Calendar dates no ok fetch covered, with the fetches that tried."""
     responses = _responses(spark, base)
     covered = (explode_dates(with_fetch_status(responses))
-               .select(F.to_date("date").alias("date")).where(F.col("date").isNotNull())
+               .select(F.try_to_date("date", "yyyy-MM-dd").alias("date")).where(F.col("date").isNotNull())
                .distinct())
     windows = responses.select("response_id", F.try_to_date("window_start", "yyyy-MM-dd").alias("s"),
                                F.try_to_date("window_end", "yyyy-MM-dd").alias("e")).distinct()

@@ -10,10 +10,12 @@ from apsis.functions.ids import random_id
 
 
 def _plain_decimal(x: Column) -> Column:
-    """Shortest round-trip text of a finite float in plain (non-exponent) notation."""
-    as_decimal = x.cast("string").try_cast("decimal(38,18)").cast("string")
+    """Shortest round-trip text of a finite float; plain notation where a decimal holds it."""
+    text = x.cast("string")
+    decimal = text.try_cast("decimal(38,18)").cast("string")
+    as_decimal = F.when(decimal.cast("float") == x.cast("float"), decimal)
     trimmed = F.regexp_replace(F.regexp_replace(as_decimal, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), trimmed)
+    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.coalesce(trimmed, text))
 
 
 def _finite(x: Column) -> Column:

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600
-                  ) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now (in as many micro-batches as the
     source's limits allow), then stop.  Fails if the query failed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s}s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
