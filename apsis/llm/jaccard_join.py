@@ -7,7 +7,7 @@ orders, and agree in length and bitmap, before its sets are compared.  Both
 orders put rare shingles first, by counts over all documents.
 
 Groups of near copies are never expanded into all pairs.  The first round
-links each prefix shingle's documents to one leader.  The second compares
+links each prefix shingle's documents to a few leaders.  The second compares
 only documents of different components, and only the documents outside a
 shingle's largest component with the rest; every link between components is
 found that way.
@@ -29,6 +29,7 @@ from apsis.sources.tables import read_table
 
 SLOTS = 1 << 18
 BITMAP_LONGS = 16
+LEADERS = 8
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -99,6 +100,21 @@ def signatures(documents: DataFrame, counts: np.ndarray, width: int, percent: in
               "bitmap array<long>")
 
 
+def _candidates(met: DataFrame, percent: int) -> DataFrame:
+    """Distinct (u, v) of documents that share a prefix shingle and may meet the threshold.
+
+    A row has a document's (node, n, at) and the ``other`` one's, where ``at`` is
+    the shingle's place in each order.  If it is the first that they share, no
+    more shingles than those from there on can be common.
+    """
+    total = F.col("n") + F.col("other.n")
+    rest = F.least(F.col("n") - F.col("at"), F.col("other.n") - F.col("other.at"))
+    return (met.where(100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n"))
+            .where((100 + percent) * rest >= percent * total)
+            .select(F.least("node", "other.node").alias("u"), F.greatest("node", "other.node").alias("v"))
+            .distinct())
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (u, v) pairs whose sets meet the threshold, cheapest filters first."""
     def side(columns: list[str], end: str) -> DataFrame:
@@ -138,24 +154,30 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     sets = worded.join(classes.select(F.col("node").alias("row")), "row", "left_semi") \
         .withColumnRenamed("row", "node")
     prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
-    entries = sets.select("node", F.explode(F.slice("tokens", F.lit(1), prefix)).alias("token"))
-    leaders = entries.groupBy("token").agg(F.min("node").alias("u"), F.max("node").alias("top")) \
-        .where("u < top").select("token", "u")
-    shared = write_parquet(entries.join(leaders, "token"), f"{folder}/shared")
-    first = write_parquet(_linked(
-        shared.where("u < node").select("u", F.col("node").alias("v")).distinct(), sets, percent),
-        f"{folder}/first-links")
+    part = F.pmod(F.xxhash64("node"), F.lit(LEADERS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LEADERS - 1))).alias("part")
+    entries = sets.select("node", "n", part.alias("part"),
+                          F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("at", "token"))
+    repeated = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
+        .where("low < high").select("token", parts)
+    shared = write_parquet(entries.join(repeated, ["token", "part"]), f"{folder}/shared")
+    # A shingle's documents are split over parts, and the first of each part leads.
+    leaders = shared.groupBy("token", "part").agg(
+        F.min("node").alias("leader"), F.min_by("n", "node").alias("n"), F.min_by("at", "node").alias("at")) \
+        .select("token", F.struct(F.col("leader").alias("node"), "n", "at").alias("other"))
+    led = shared.join(leaders, "token").where("node != other.node")
+    first = write_parquet(_linked(_candidates(led, percent), sets, percent), f"{folder}/first-links")
 
     grouped = connected_components(first)
-    placed = write_parquet(shared.select("token", "node").join(grouped, "node", "left").select(
-        "token", "node", F.coalesce("component", "node").alias("component")), f"{folder}/placed")
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.mode("component", True).alias("largest")).where("low < high")
-    outside = placed.join(mixed.select("token", "largest"), "token").where("component != largest") \
-        .select("token", F.col("node").alias("a"), F.col("component").alias("a_component"))
-    across = (outside.join(placed, "token").where("a_component != component")
-              .select(F.least("a", "node").alias("u"), F.greatest("a", "node").alias("v")).distinct())
-    second = write_parquet(_linked(across, sets, percent), f"{folder}/second-links")
+    placed = write_parquet(shared.join(grouped, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")), f"{folder}/placed")
+    mixed = (placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("members"))
+             .groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
+                                   F.count(F.lit(1)).alias("components")).where("components > 1"))
+    outside = placed.join(mixed.select("token", "largest"), "token").where("component != largest").select(
+        "token", F.struct("node", "n", "at").alias("other"), F.col("component").alias("other_component"), parts)
+    across = placed.join(outside, ["token", "part"]).where("component != other_component")
+    second = write_parquet(_linked(_candidates(across, percent), sets, percent), f"{folder}/second-links")
 
     nodes = classes.join(connected_components(first.unionByName(second)), "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
