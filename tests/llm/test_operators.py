@@ -51,6 +51,14 @@ def test_near_copies(docs):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, None: None, 8: 8, 9: 9, 10: 10}
 
 
+def test_chain_of_near_copies_is_one_group(spark):
+    """Neighbours link, but texts three steps apart do not."""
+    chain = [(i, " ".join(f"w{k}" for k in range(5 * i, 5 * i + 100))) for i in range(30)]
+    rows = spark.createDataFrame(chain + [(99, "w50 w51 w52 w53 w54 alone")], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(rows).collect()}
+    assert groups == {i: 0 for i in range(30)} | {99: 99}
+
+
 def test_packing_covers_every_token_once(docs):
     rows = pack_documents(docs, default_vocabulary(), capacity=64).toPandas()
     assert len(rows) >= len(TEXTS)
