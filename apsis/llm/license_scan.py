@@ -1,10 +1,14 @@
 """License scan: phrase places, and a containment join with notice templates.
 
-Each line of a text is a block.  Words are ordered by their frequency in all
-documents, rarest first.  A line can hold the needed share of a template only
-if it has enough words, has one of the template's rarest words (prefix
-filter), and has enough template words from that one on (positional filter).
-Only such lines are compared with the whole template.
+A notice stands where a run of words, at most a template's length to each side
+of its middle, holds the needed share of the template's words.  Line breaks do
+not matter, so a wrapped notice counts and scattered words do not.
+
+Texts are cut into blocks that overlap by the longest run.  Words are ordered
+by the number of documents that have them, rarest first.  A block can hold the
+needed share of a template only if it has one of the template's rarest words
+(prefix filter), and enough template words from that one on (positional
+filter).  Only in such blocks are the runs compared with the whole template.
 """
 
 from __future__ import annotations
@@ -57,15 +61,16 @@ def phrase_starts(found: Column, phrase: str) -> Column:
         F.array().cast("array<int>"))
 
 
-def template_blocks(documents: DataFrame, templates: dict[str, str], percent: int) -> DataFrame:
-    """(row_key, label, containment) of lines that hold ``percent`` of a template's words."""
+def template_runs(documents: DataFrame, templates: dict[str, str], percent: int) -> DataFrame:
+    """(row_key, label, containment) of texts with a run that holds ``percent`` of a template's words."""
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
+    spans = {label: 2 * len(text.split()) + 1 for label, text in templates.items()}
+    widest = max(spans.values())
+    step = 8 * widest
     vocabulary = F.array(*[F.lit(w) for w in sorted(set().union(*sets.values()))])
-    fewest = min(math.ceil(percent * len(s) / 100) for s in sets.values())
-    lines = (documents.select("row_key", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-             .select("row_key", F.array_intersect(words(F.col("line")), vocabulary).alias("held")))
+    texts = documents.select("row_key", words(F.col("text")).alias("words"))
     # One count per template word, so the driver's order has a fixed size.
-    counts = {r.word: r.n for r in lines.select(F.explode("held").alias("word"))
+    counts = {r.word: r.n for r in texts.select(F.explode(F.array_intersect("words", vocabulary)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = sorted(set().union(*sets.values()), key=lambda w: (counts.get(w, 0), w))
     ranked = F.array(*[F.lit(w) for w in order])
@@ -73,18 +78,28 @@ def template_blocks(documents: DataFrame, templates: dict[str, str], percent: in
     for label, members in sets.items():
         tokens = sorted(members, key=order.index)
         need = math.ceil(percent * len(tokens) / 100)
-        prefixes += [(label, tokens, need, at, token) for at, token in enumerate(tokens[:len(tokens) - need + 1])]
+        prefixes += [(label, tokens, need, spans[label], at, token)
+                     for at, token in enumerate(tokens[:len(tokens) - need + 1])]
     prefix = documents.sparkSession.createDataFrame(
-        prefixes, "label string, tokens array<string>, need int, at int, token string")
-    blocks = (lines.where(F.size("held") >= fewest)
-              .select("row_key", F.array_intersect(ranked, "held").alias("held"))
-              .select("row_key", "held", F.posexplode("held").alias("place", "token")))
-    common = F.size(F.array_intersect("tokens", "held"))
+        prefixes, "label string, tokens array<string>, need int, span int, at int, token string")
+    rare = F.array(*[F.lit(w) for w in sorted({p[-1] for p in prefixes})])
+    blocks = (texts.where(F.arrays_overlap("words", rare))
+              .select("row_key", F.explode(F.transform(
+                  F.sequence(F.lit(0), F.size("words"), F.lit(step)),
+                  lambda start: F.slice("words", start + 1, step + widest - 1))).alias("block"))
+              .select("row_key", "block", F.array_intersect(ranked, "block").alias("held"))
+              .select("row_key", "block", "held", F.explode(F.array_intersect("held", rare)).alias("token")))
+    starts = F.filter(F.sequence(F.lit(1), F.size("block")),
+                      lambda start: F.array_contains("tokens", F.get("block", start - 1)))
+    common = F.array_max(F.transform(
+        starts, lambda start: F.size(F.array_intersect("tokens", F.slice("block", start, F.col("span"))))))
     return (blocks.join(F.broadcast(prefix), "token")
-            .where(F.size("held") - F.col("place") >= F.col("need"))
+            .where(F.size("held") - F.array_position("held", F.col("token")) + 1 >= F.col("need"))
             .where(F.size("tokens") - F.col("at") >= F.col("need"))
-            .where(common >= F.col("need"))
-            .groupBy("row_key", "label").agg(F.max(common / F.size("tokens")).alias("containment")))
+            .where(F.size(F.array_intersect("tokens", "held")) >= F.col("need"))
+            .select("row_key", "label", "tokens", "need", common.alias("common"))
+            .where("common >= need")
+            .groupBy("row_key", "label").agg(F.max(F.col("common") / F.size("tokens")).alias("containment")))
 
 
 def scan_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
@@ -95,7 +110,7 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
     is the largest containment of a template, or 1 where a phrase stands.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    labelled = template_blocks(keyed, templates or TEMPLATES, percent).groupBy("row_key").agg(
+    labelled = template_runs(keyed, templates or TEMPLATES, percent).groupBy("row_key").agg(
         F.collect_set("label").alias("template_labels"), F.max("containment").alias("containment"))
     starts = [F.col(f"starts_{k}") for k in range(len(PHRASES))]
     places = keyed.select("doc_id", "row_key", words(F.col("text")).alias("words")).select(

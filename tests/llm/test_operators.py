@@ -12,7 +12,7 @@ from apsis.llm.bpe_stream import StreamingBpe
 from apsis.llm.cuckoo_dedup import CuckooIndex, find_copies
 from apsis.llm.jaccard_join import near_duplicate_groups
 from apsis.llm.language_id import identify_language
-from apsis.llm.license_scan import scan_licenses
+from apsis.llm.license_scan import TEMPLATES, scan_licenses
 from apsis.llm.packed_ids import pack_ids, unpack_ids
 from apsis.llm.preference_format import format_preferences
 from apsis.llm.rule_cascade import apply_quality_rules, repeated_words
@@ -93,6 +93,21 @@ def test_license_notice(docs):
     assert (rows[4].n_words, rows[4].labels, rows[4].first_word) == (0, "", None)
 
 
+def test_license_notice_is_a_short_run_of_words(spark):
+    """Line breaks do not split a notice, and words far apart do not make one."""
+    grant, bsd = TEMPLATES["mit-grant"].split(), TEMPLATES["bsd"].split()
+    far = "released {0} under {0} the {0} mit {0} license".format("filler " * 20)
+    texts = ["# " + " ".join(grant[:13]) + "\n# " + " ".join(grant[13:]),
+             " ".join(bsd[:10]) + "\n" + " ".join(bsd[10:]),
+             far, "filler " * 5000 + "released under the terms of the\nMIT license" + " filler" * 500]
+    # The same notice at many places, so that some cross the ends of blocks.
+    texts += ["filler " * n + TEMPLATES["mit-grant"] + " filler" * 400 for n in range(300, 380, 7)]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    labels = {r.doc_id: r.labels for r in rows}
+    assert [labels[i] for i in range(4)] == ["mit-grant", "bsd", "", "mit"]
+    assert {labels[i] for i in range(4, len(texts))} == {"mit-grant"}
+
+
 def test_preferences_share_the_common_turns(spark):
     schema = "conv_id int, turn int, role string, text string"
     chosen = spark.createDataFrame([(1, 0, "user", "q"), (1, 1, "assistant", "good"), (2, 0, "user", None)], schema)
