@@ -68,7 +68,7 @@ def slot_counts(documents: DataFrame, width: int) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, set_key, tokens, other_prefix, bitmap) per document.
+    """(row, doc_id, n, set_key, tokens, other_prefix, bitmap) per document.
 
     ``tokens`` are 32-bit shingle hashes in the first order, so its prefix is a
     slice; ``other_prefix`` is the prefix under the second order.
@@ -79,7 +79,7 @@ def signatures(documents: DataFrame, counts: np.ndarray, width: int, percent: in
         seen = shared.value
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
+            for row, doc_id, text in zip(batch.row, batch.doc_id, batch.text):
                 found = shingles(text, width)
                 n = len(found)
                 often = seen[(found % np.uint64(SLOTS)).astype(np.int64)]
@@ -88,16 +88,16 @@ def signatures(documents: DataFrame, counts: np.ndarray, width: int, percent: in
                 prefix = n - -(-percent * n // 100) + 1
                 bits = np.zeros(64 * BITMAP_LONGS, np.uint8)
                 bits[(found >> np.uint64(20)) % np.uint64(len(bits))] = 1
-                rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()),
+                rows.append((row, doc_id, n, xxhash.xxh3_128_digest(found.tobytes()),
                              tokens[np.lexsort((found, often))],
                              tokens[np.lexsort((~found, band))][:prefix],
                              np.packbits(bits).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "tokens", "other_prefix",
+            yield pd.DataFrame(rows, columns=["row", "doc_id", "n", "set_key", "tokens", "other_prefix",
                                               "bitmap"]).astype({"doc_id": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n long, set_key binary, tokens array<int>, other_prefix array<int>, "
-              "bitmap array<long>")
+    return documents.select("row", "doc_id", "text").mapInPandas(
+        sign, "row long, doc_id long, n long, set_key binary, tokens array<int>, "
+              "other_prefix array<int>, bitmap array<long>")
 
 
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
@@ -143,21 +143,32 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     linked row has an id.  Comparisons use 32-bit shingle hashes, so a wrong
     link needs a hash collision in a pair that misses the threshold by one.
     """
+    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return near_duplicate_rows(rows, width, percent).select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """(row, doc_id, n_shingles, first) for every (row, doc_id, text), with a unique long ``row``.
+
+    ``first`` has the doc_id and row of the group's first row: the one with the
+    smallest doc_id, and of several the smallest row.  Rows without an id come last.
+    """
     spark = documents.sparkSession
     folder = job_dir(spark, "near-duplicates")
     signed = write_parquet(
-        signatures(documents, slot_counts(documents, width), width, percent)
-        .withColumn("row", F.monotonically_increasing_id()), f"{folder}/signatures")
+        signatures(documents, slot_counts(documents, width), width, percent), f"{folder}/signatures")
     worded = signed.where("n > 0")
     classes = write_parquet(worded.groupBy("set_key").agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("doc_id")), f"{folder}/classes")
-    sets = worded.join(classes.select(F.col("node").alias("row")), "row", "left_semi") \
-        .withColumnRenamed("row", "node")
+        F.min("row").alias("node"), F.min(_place("doc_id", "row")).alias("first")), f"{folder}/classes")
+    sets = worded.withColumnRenamed("row", "node")
     prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     part = F.pmod(F.xxhash64("node"), F.lit(LEADERS)).cast("int")
     parts = F.explode(F.sequence(F.lit(0), F.lit(LEADERS - 1))).alias("part")
-    entries = sets.select("node", "n", part.alias("part"),
-                          F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("at", "token"))
+    # Only the prefixes are shuffled to find each class's node, not the whole sets.
+    entries = (sets.select("node", "n", F.slice("tokens", F.lit(1), prefix).alias("prefix"))
+               .join(classes.select("node"), "node", "left_semi")
+               .select("node", "n", part.alias("part"), F.posexplode("prefix").alias("at", "token")))
     repeated = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .where("low < high").select("token", parts)
     shared = write_parquet(entries.join(repeated, ["token", "part"]), f"{folder}/shared")
@@ -181,11 +192,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
 
     nodes = classes.join(connected_components(first.unionByName(second)), "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
-    smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = nodes.join(smallest, "component").select("set_key", "component_id")
+    smallest = nodes.groupBy("component").agg(F.min("first").alias("first"))
+    labels = nodes.drop("first").join(smallest, "component").select("set_key", "first")
     return _label_rows(signed, labels)
 
 
+def _place(doc_id: str, row: str) -> Column:
+    """Sorts rows by id, then row; those without an id come last."""
+    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), F.col(row).alias("row"))
+
+
 def _label_rows(signed: DataFrame, labels: DataFrame, parts: int = 256) -> DataFrame:
     """Give each row its set's label; the rows of a large class are split over ``parts`` keys."""
     part: Column = F.pmod(F.xxhash64("row"), F.lit(parts))
@@ -194,8 +210,8 @@ def _label_rows(signed: DataFrame, labels: DataFrame, parts: int = 256) -> DataF
                          part.alias("part")).repartition("set_key", "part")
     spread = rows.select("set_key", "part").distinct().join(labels, "set_key")
     return rows.join(spread, ["set_key", "part"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "row", "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("first")).otherwise(_place("doc_id", "row")).alias("first"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

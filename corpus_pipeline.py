@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from apsis.llm.bin_packing import pack_documents
 from apsis.llm.cuckoo_dedup import find_copies, normalised_digest
-from apsis.llm.jaccard_join import near_duplicate_groups
+from apsis.llm.jaccard_join import near_duplicate_rows
 from apsis.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from apsis.llm.rule_cascade import apply_quality_rules
 from apsis.llm.token_ids import default_vocabulary
@@ -55,9 +55,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each near-duplicate group, and rows without an id."""
-    gone = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows are told apart by a key that is written with them, since ids may be
+    repeated or missing.
+    """
+    keyed = write_parquet(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
+                          job_dir(spark, "keyed-documents"))
+    gone = near_duplicate_rows(keyed.select("row", "document.doc_id", "document.text")) \
+        .where("row != first.row").select("row")
+    return keyed.join(gone, "row", "left_anti").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

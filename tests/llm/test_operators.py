@@ -17,6 +17,7 @@ from apsis.llm.packed_ids import pack_ids, unpack_ids
 from apsis.llm.preference_format import format_preferences
 from apsis.llm.rule_cascade import apply_quality_rules, repeated_words
 from apsis.llm.token_ids import default_vocabulary
+from corpus_pipeline import drop_near_copies
 
 LONG = " ".join(f"word{i}" for i in range(100))
 NEAR = LONG.replace("word50 ", "other ")
@@ -59,6 +60,18 @@ def test_chain_of_near_copies_is_one_group(spark):
     assert groups == {i: 0 for i in range(30)} | {99: 99}
 
 
+def test_one_row_of_each_near_copy_group_stays(spark):
+    """Ids repeated over different texts, or missing, neither lose a document nor keep a copy."""
+    def text(name, changed=None):
+        return " ".join("other" if i == changed else f"{name}{i}" for i in range(100))
+
+    rows = [(1, text("a")), (5, text("a", 50)), (5, text("b")), (5, text("c")), (5, text("c", 50)),
+            (None, text("d")), (None, text("d", 50)), (None, text("e")), (None, text("b", 50)), (7, None), (7, "")]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    groups = sorted((str(r.doc_id), (r.text or "-")[0]) for r in left)
+    assert groups == [("1", "a"), ("5", "b"), ("5", "c"), ("7", "-"), ("7", "-"), ("None", "d"), ("None", "e")]
+
+
 def test_packing_covers_every_token_once(docs):
     rows = pack_documents(docs, default_vocabulary(), capacity=64).toPandas()
     assert len(rows) >= len(TEXTS)
