@@ -18,29 +18,30 @@ def key_path(*keys: str) -> str:
 
 
 def parse_enclosed(text: Column) -> Column:
-    """VARIANT of the array [text, 1], for ``object_only``.
+    """VARIANT of the array [text, hash of the text], for ``object_only``.
 
     The parser ignores what follows a complete value; inside an array, such
-    content either breaks the parse or moves the closing 1.
+    content either breaks the parse or takes the place of the hash.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"),
+                                     F.lit("]")))
 
 
-def object_only(enclosed: Column) -> Column:
+def object_only(enclosed: Column, text: Column) -> Column:
     """The text's own VARIANT if ``parse_enclosed`` found exactly one JSON object.
 
     Null, empty, truncated or non-object text, and text after the object, give
     null; white space around the object is allowed.
     """
     first = F.try_variant_get(enclosed, "$[0]", "variant")
-    single = ((F.try_variant_get(enclosed, "$[1]", "int") == 1)
+    single = ((F.try_variant_get(enclosed, "$[1]", "bigint") == F.xxhash64(text))
               & F.try_variant_get(enclosed, "$[2]", "variant").isNull())
     return F.when(single & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one complete JSON object, else null."""
-    return object_only(parse_enclosed(text))
+    return object_only(parse_enclosed(text), text)
 
 
 def kind_of(schema: Column) -> Column:

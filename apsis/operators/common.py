@@ -20,5 +20,5 @@ def with_json_object(df: DataFrame, text: Column, out: str) -> DataFrame:
     parsed value.
     """
     parsed = parse_once(df, _pj=parse_enclosed(text))
-    checked = parse_once(parsed, **{out: object_only(F.col("_pj"))})
+    checked = parse_once(parsed, **{out: object_only(F.col("_pj"), text)})
     return checked.drop("_pj")

@@ -17,7 +17,7 @@ from apsis.functions.text import calendar_date, finite_decimal
 from apsis.operators.common import parse_once, with_json_object
 from apsis.schemas import VALID
 
-_BODY_SCHEMA = "body struct<near_earth_objects: string>, last int, _corrupt string"
+_BODY_SCHEMA = "array<struct<near_earth_objects: map<string,string>, body_hash: bigint>>"
 _KM = "$.estimated_diameter.kilometers"
 _FIRST = "$.close_approach_data[0]"
 
@@ -29,23 +29,21 @@ def with_fetch_status(responses: DataFrame) -> DataFrame:
     when the body is null or not one complete JSON object; else 'empty' when
     it has no 'near_earth_objects' object; else 'ok'.
     """
-    # The parser ignores what follows a complete value, so the body is enclosed
-    # in an object whose last key is read only if the body ends where it should.
-    enclosed = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"last":1}'))
-    strict = {"allowSingleQuotes": "false"}
-    parsed = parse_once(responses, _doc=F.from_json(
-        enclosed, _BODY_SCHEMA, {**strict, "columnNameOfCorruptRecord": "_corrupt"}))
-    complete = F.coalesce(F.col("_doc._corrupt").isNull() & F.col("_doc.body").isNotNull()
-                          & (F.col("_doc.last") == 1), F.lit(False))
-    # Read as a map from the body itself: a quoted text is no map.
-    checked = parse_once(parsed, _neo=F.from_json(
-        "body", "near_earth_objects map<string,string>", strict)["near_earth_objects"])
+    # The parser ignores what follows a complete value, so the body is followed by
+    # its own hash inside an array: text after the object cannot hold that hash.
+    body_hash = F.xxhash64("body")
+    enclosed = F.concat(F.lit("["), F.col("body"), F.lit(',{"body_hash":'), body_hash.cast("string"),
+                        F.lit("}]"))
+    parsed = parse_once(responses, _doc=F.from_json(enclosed, _BODY_SCHEMA, {"allowSingleQuotes": "false"}))
+    first, last = F.get("_doc", F.lit(0)), F.get("_doc", F.lit(1))
+    complete = F.coalesce((F.size("_doc") == 2) & first.isNotNull() & (last["body_hash"] == body_hash),
+                          F.lit(False))
     status = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("failed"))
               .when(~complete, F.lit("malformed"))
-              .when(F.col("_neo").isNull(), F.lit("empty"))
+              .when(first["near_earth_objects"].isNull(), F.lit("empty"))
               .otherwise(F.lit("ok")))
-    return checked.withColumn("status", status).drop("_doc").withColumn(
-        "_neo", F.when(F.col("status") == "ok", F.col("_neo")))
+    return parsed.withColumn("status", status).withColumn(
+        "_neo", F.when(F.col("status") == "ok", first["near_earth_objects"])).drop("_doc")
 
 
 def explode_dates(checked: DataFrame) -> DataFrame:

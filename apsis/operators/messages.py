@@ -49,7 +49,7 @@ def inspect_messages(messages: DataFrame, value_col: str = "value") -> DataFrame
     """
     text = F.col(value_col).cast("string")
     enclosed = parse_once(messages, _text=text, _enclosed=parse_enclosed(F.try_validate_utf8(text)))
-    parsed = parse_once(enclosed, _pj=object_only(F.col("_enclosed"))).drop("_enclosed")
+    parsed = parse_once(enclosed, _pj=object_only(F.col("_enclosed"), F.col("_text"))).drop("_enclosed")
     pj = F.col("_pj")
     # One traversal gives every top-level value as a small VARIANT; a second
     # casts them all to their target types (a mistyped field becomes null).

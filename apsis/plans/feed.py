@@ -60,14 +60,14 @@ def explode_feed_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def flat_objects(responses: DataFrame) -> DataFrame:
     """Flattened objects of ok responses, copies of responses removed."""
-    return feed_objects(responses).select(*FLAT_OBJECT, "object_id", "run_id", "fetched_at",
+    return feed_objects(responses).select(*FLAT_OBJECT, "_entry", "object_id", "run_id", "fetched_at",
                                           "reason").distinct()
 
 
 def flatten_feed_objects(spark: SparkSession, base: str) -> DataFrame:
     """Every object of every ok response, valid or not, with nulls kept."""
     objects = feed_objects(_responses(spark, base))
-    return objects.select(*FLAT_OBJECT).distinct().select(
+    return objects.select(*FLAT_OBJECT, "_entry").distinct().select(
         "response_id", "date", F.col("position").cast("int").alias("position"), *FLAT_OBJECT[3:7],
         F.col("approach_count").cast("int").alias("approach_count"), *FLAT_OBJECT[8:])
 
@@ -75,10 +75,10 @@ def flatten_feed_objects(spark: SparkSession, base: str) -> DataFrame:
 def explode_close_approaches(spark: SparkSession, base: str) -> DataFrame:
     """Every close approach of every object, with numeric velocity and distance."""
     objects = feed_objects(_responses(spark, base))
-    with_v = with_json_object(objects.select("response_id", "date", "position", "object_id",
+    with_v = with_json_object(objects.select("response_id", "date", "_entry", "position", "object_id",
                                              "_object_text"), F.col("_object_text"), "_v")
     approaches = with_v.select(
-        "response_id", "date", "position", "object_id",
+        "response_id", "date", "_entry", "position", "object_id",
         F.posexplode(F.try_variant_get("_v", "$.close_approach_data", "array<variant>"))
         .alias("approach_index", "_a"))
 
@@ -90,12 +90,12 @@ def explode_close_approaches(spark: SparkSession, base: str) -> DataFrame:
         return F.when(finite_decimal(t), t.try_cast("double"))
 
     return approaches.select(
-        "response_id", "date", F.col("position").cast("int").alias("position"),
+        "response_id", "date", "_entry", F.col("position").cast("int").alias("position"),
         F.col("approach_index").cast("int").alias("approach_index"), "object_id",
         text("$.close_approach_date").alias("close_approach_date"),
         number("$.relative_velocity.kilometers_per_second").alias("velocity_kps"),
         number("$.miss_distance.kilometers").alias("miss_km"),
-        text("$.orbiting_body").alias("orbiting_body")).distinct()
+        text("$.orbiting_body").alias("orbiting_body")).distinct().drop("_entry")
 
 
 PUBLISHED = ["response_id", "run_id", "date", "position", "message_id", "name",
@@ -105,7 +105,7 @@ PUBLISHED = ["response_id", "run_id", "date", "position", "message_id", "name",
 
 def _publishable(objects: DataFrame) -> DataFrame:
     return objects.where(F.col("reason") == VALID).select(
-        "response_id", "run_id", "date", F.col("position").cast("int").alias("position"), "name",
+        "response_id", "run_id", "date", "_entry", F.col("position").cast("int").alias("position"), "name",
         F.col("diameter_min").alias("estimated_diameter_min"),
         F.col("diameter_max").alias("estimated_diameter_max"),
         F.col("hazardous").alias("is_potentially_hazardous"), "close_approach_date",
@@ -124,8 +124,8 @@ def publish_responses(responses: DataFrame, out: str, topic: str = "neo.close_ap
     aside without stopping the run.  The ids are fixed by the first write and
     the topic is built from what was written, so both always agree.
     """
-    objects = flat_objects_with_text(responses)
-    valid = _publishable(objects).distinct().withColumn("message_id", F.expr("uuid()"))
+    objects = write_parquet(flat_objects_with_text(responses).distinct(), f"{out}/objects", mode=mode)
+    valid = _publishable(objects).withColumn("message_id", F.expr("uuid()"))
     published = write_parquet(valid.select(*PUBLISHED), f"{out}/published", mode=mode)
     message = producer_message(
         F.col("date"), F.col("name"), F.col("estimated_diameter_min"),
@@ -134,18 +134,22 @@ def publish_responses(responses: DataFrame, out: str, topic: str = "neo.close_ap
         F.col("message_id"))
     write_topic(published.select(encode_json(message).alias("value")), f"{out}/topic", topic,
                 partitions=partitions, mode=mode)
-    rejects = objects.where(F.col("reason") != VALID).select(
-        "response_id", "date", F.col("position").cast("int").alias("position"), "reason",
-        F.col("_object_text").alias("raw_text")).distinct()
-    write_parquet(rejects, f"{out}/rejects", mode=mode)
+    write_parquet(rejected_objects(objects), f"{out}/rejects", mode=mode)
     failed = fetch_status(responses).where(F.col("status") != "ok")
     write_parquet(failed, f"{out}/failed_windows", mode=mode)
     return published
 
 
 def flat_objects_with_text(responses: DataFrame) -> DataFrame:
-    return feed_objects(responses).select(*FLAT_OBJECT, "object_id", "run_id", "reason",
-                                          "_object_text")
+    return feed_objects(responses).select(*FLAT_OBJECT, "_entry", "_min_text", "_max_text", "object_id",
+                                          "run_id", "reason", "_object_text")
+
+
+def rejected_objects(objects: DataFrame) -> DataFrame:
+    """Invalid feed objects with their place, reason and raw text."""
+    return objects.where(F.col("reason") != VALID).select(
+        "response_id", "date", F.col("position").cast("int").alias("position"), "reason",
+        F.col("_object_text").alias("raw_text"))
 
 
 def publish_feed_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -168,7 +172,7 @@ def stored_form(objects: DataFrame) -> DataFrame:
         to_float(F.col("_max_text")).alias("estimated_diameter_max"),
         F.col("hazardous").alias("is_potentially_hazardous"), "close_approach_date",
         to_float(F.col("velocity_text")).alias("relative_velocity"),
-        to_float(F.col("distance_text")).alias("miss_distance")).distinct()
+        to_float(F.col("distance_text")).alias("miss_distance"))
 
 
 def ingest_responses(responses: DataFrame, out: str) -> DataFrame:
@@ -179,14 +183,11 @@ def ingest_responses(responses: DataFrame, out: str) -> DataFrame:
     invalid objects aside in ``out``/rejects and failed fetches in
     ``out``/failed_windows.
     """
-    objects = feed_objects(responses)
+    objects = write_parquet(flat_objects_with_text(responses).distinct(), f"{out}/objects", mode="append")
     ingested = write_parquet(stored_form(objects), f"{out}/ingested", mode="append")
     store = RecordStore(f"{out}/records", responses.sparkSession).ensure()
     store.append(ingested)
-    rejects = objects.where(F.col("reason") != VALID).select(
-        "response_id", "date", F.col("position").cast("int").alias("position"), "reason",
-        F.col("_object_text").alias("raw_text")).distinct()
-    write_parquet(rejects, f"{out}/rejects", mode="append")
+    write_parquet(rejected_objects(objects), f"{out}/rejects", mode="append")
     write_parquet(fetch_status(responses).where(F.col("status") != "ok"),
                   f"{out}/failed_windows", mode="append")
     return ingested

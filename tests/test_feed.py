@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,10 @@ def test_repeated_date_key_counts_add_up(spark):
     total = entries.select(F.sum(F.size("_objects"))).first()[0]
     assert total == 3
     assert feed_objects(_responses(spark, (200, body))).where("reason = 'valid'").count() == 3
+    copies = _responses(spark, (200, body)).unionByName(_responses(spark, (200, body)))
+    assert feed.flat_objects(copies).count() == 3
+    ingested = feed.ingest_responses(copies, tempfile.mkdtemp(prefix="ingest-"))
+    assert sorted(ingested.toPandas().position) == [0, 0, 1]
 
 
 def test_window_counts_leap_day(spark):
