@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from apsis.llm.numbering import number_rows
 from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
 
@@ -50,26 +51,6 @@ def met_digests(steps: Column) -> Column:
     return F.aggregate(steps, F.lit(b""), lambda met, step: F.concat(met, step["before"], step["after"]))
 
 
-def _placed(rows: DataFrame, folder: str) -> DataFrame:
-    """Number the rows of each ``tree`` by ``sort_key``, from 0, and add the tree's ``size``.
-
-    Rows are sorted over range partitions; only one count per partition and
-    tree is needed to continue the numbers from one partition to the next.
-    """
-    row = F.monotonically_increasing_id()
-    ordered = write_parquet(
-        rows.repartitionByRange("tree", "sort_key").sortWithinPartitions("tree", "sort_key")
-        .select("*", F.spark_partition_id().alias("part"), row.alias("position")), f"{folder}/ordered")
-    tree = Window.partitionBy("tree")
-    starts = write_parquet(
-        ordered.groupBy("tree", "part").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n"))
-        .select("tree", "part", F.sum("n").over(tree).alias("size"),
-                (F.sum("n").over(tree.orderBy("part")) - F.col("n") - F.col("first")).alias("shift")),
-        f"{folder}/starts")
-    return ordered.join(starts, ["tree", "part"]).withColumn("place", F.col("position") + F.col("shift")) \
-        .drop("part", "position", "shift", "sort_key")
-
-
 def _with_steps(nodes: DataFrame, fan_out: int) -> DataFrame:
     """Add each node's ``before`` and ``after``: the digests of its run to its left and right."""
     slot = F.col("place") % fan_out
@@ -141,14 +122,16 @@ def prove_rows(rows: DataFrame, leaf: str, tree: str, order: list[str], fan_out:
     named = write_parquet(rows.select(
         F.struct("*").alias("row"), F.col(leaf).alias("digest"), F.struct(*order, leaf).alias("sort_key"),
         F.coalesce(F.concat(F.lit("="), F.col(tree).cast("string")), F.lit("")).alias("tree")), f"{folder}/leaves")
-    inner = _levels(_placed(named, f"{folder}/rows"), fan_out, f"{folder}/rows")
+    inner = _levels(number_rows(named, "tree", "sort_key", f"{folder}/rows").drop("sort_key"), fan_out,
+                    f"{folder}/rows")
     if not inner:
         own = F.col("digest")
         return named.select("row", own.alias("leaf"), own.alias("subroot"), own.alias("root"),
                             F.array().cast(STEPS).alias("steps"))
     subroots = _roots(inner).select(F.lit("").alias("tree"), F.col("tree").alias("sort_key"),
                                     F.col("tree").alias("name"), "digest")
-    outer = _levels(_placed(subroots, f"{folder}/trees"), fan_out, f"{folder}/trees")
+    outer = _levels(number_rows(subroots, "tree", "sort_key", f"{folder}/trees").drop("sort_key"), fan_out,
+                    f"{folder}/trees")
     top = _roots(outer).select("tree", F.col("digest").alias("above"), F.array().cast(STEPS).alias("steps"))
     tops = write_parquet(_proofs(outer, top, fan_out).select(
         F.col("name").alias("tree"), F.struct(F.col("digest").alias("subroot"), F.col("above").alias("root"))
