@@ -16,13 +16,13 @@ def number_rows(rows: DataFrame, group: str, order: str, folder: str) -> DataFra
     """
     ordered = write_parquet(
         rows.repartitionByRange(group, order).sortWithinPartitions(group, order)
-        .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("position")),
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")),
         f"{folder}/ordered")
     whole = Window.partitionBy(group)
     starts = write_parquet(
-        ordered.groupBy(group, "part").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n"))
-        .select(group, "part", F.sum("n").over(whole).alias("size"),
-                (F.sum("n").over(whole.orderBy("part")) - F.col("n") - F.col("first")).alias("shift")),
+        ordered.groupBy(group, "_part").agg(F.min("_row").alias("first"), F.count(F.lit(1)).alias("n"))
+        .select(group, "_part", F.sum("n").over(whole).alias("size"),
+                (F.sum("n").over(whole.orderBy("_part")) - F.col("n") - F.col("first")).alias("_shift")),
         f"{folder}/starts")
-    return ordered.join(starts, [group, "part"]).withColumn("place", F.col("position") + F.col("shift")) \
-        .drop("part", "position", "shift")
+    return ordered.join(starts, [group, "_part"]).withColumn("place", F.col("_row") + F.col("_shift")) \
+        .drop("_part", "_row", "_shift")

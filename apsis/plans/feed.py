@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from apsis.functions.ids import stable_id
 from apsis.functions.json_values import string_at
 from apsis.functions.text import finite_decimal, to_float, utc_date
-from apsis.operators.feed import explode_dates, feed_objects, with_fetch_status
+from apsis.operators.feed import explode_dates, explode_objects, feed_objects, with_fetch_status
 from apsis.operators.common import with_json_object
 from apsis.schemas import DEFAULT_LOOKBACK_DAYS, NATURAL_KEY, VALID
 from apsis.session import job_dir
@@ -72,13 +72,16 @@ def flatten_feed_objects(spark: SparkSession, base: str) -> DataFrame:
         F.col("approach_count").cast("int").alias("approach_count"), *FLAT_OBJECT[8:])
 
 
-def explode_close_approaches(spark: SparkSession, base: str) -> DataFrame:
-    """Every close approach of every object, with numeric velocity and distance."""
-    objects = feed_objects(_responses(spark, base))
-    with_v = with_json_object(objects.select("response_id", "date", "_entry", "position", "object_id",
-                                             "_object_text"), F.col("_object_text"), "_v")
-    approaches = with_v.select(
-        "response_id", "date", "_entry", "position", "object_id",
+def listed_approaches(responses: DataFrame, *keep: str) -> DataFrame:
+    """Every close approach of every object of ok responses, copies of responses removed.
+
+    Besides the columns of ``explode_close_approaches`` it has those of the response in ``keep``.
+    """
+    objects = explode_objects(explode_dates(with_fetch_status(responses))).select(
+        "response_id", *keep, "date", "_entry", "position", "_object_text")
+    parsed = with_json_object(objects, F.col("_object_text"), "_v")
+    approaches = parsed.select(
+        "response_id", *keep, "date", "_entry", "position", string_at(F.col("_v"), "$.id").alias("object_id"),
         F.posexplode(F.try_variant_get("_v", "$.close_approach_data", "array<variant>"))
         .alias("approach_index", "_a"))
 
@@ -90,7 +93,7 @@ def explode_close_approaches(spark: SparkSession, base: str) -> DataFrame:
         return F.when(finite_decimal(t), t.try_cast("double"))
 
     return approaches.select(
-        "response_id", "date", "_entry", F.col("position").cast("int").alias("position"),
+        "response_id", *keep, "date", "_entry", F.col("position").cast("int").alias("position"),
         F.col("approach_index").cast("int").alias("approach_index"), "object_id",
         text("$.close_approach_date").alias("close_approach_date"),
         number("$.relative_velocity.kilometers_per_second").alias("velocity_kps"),
@@ -98,6 +101,11 @@ def explode_close_approaches(spark: SparkSession, base: str) -> DataFrame:
         text("$.orbiting_body").alias("orbiting_body")).distinct().drop("_entry")
 
 
+def explode_close_approaches(spark: SparkSession, base: str) -> DataFrame:
+    """Every close approach of every object, with numeric velocity and distance."""
+    return listed_approaches(_responses(spark, base))
+
+
 PUBLISHED = ["response_id", "run_id", "date", "position", "message_id", "name",
              "estimated_diameter_min", "estimated_diameter_max", "is_potentially_hazardous",
              "close_approach_date", "relative_velocity", "miss_distance"]

@@ -110,7 +110,7 @@ _STABLE_ID = """concat_ws('-', substr(sha256(concat_ws('|', date, name, close_ap
   substr(sha256(concat_ws('|', date, name, close_approach_date)), 17, 4),
   substr(sha256(concat_ws('|', date, name, close_approach_date)), 21, 12))"""
 
-_STORED_FORM = """
+STORED_FORM = """
 SELECT response_id, date, position, """ + _STABLE_ID + """ AS id, name,
        CAST(min_text AS FLOAT) AS estimated_diameter_min, CAST(max_text AS FLOAT) AS estimated_diameter_max,
        hazardous AS is_potentially_hazardous, close_approach_date,
@@ -119,10 +119,10 @@ FROM checked_objects
 """
 
 # Valid objects in stored-table form, keyed by response and place.
-INGESTED_RECORDS_SQL = FEED_OBJECTS + _STORED_FORM + "WHERE is_valid"
+INGESTED_RECORDS_SQL = FEED_OBJECTS + STORED_FORM + "WHERE is_valid"
 
 # The stored-form rows of the runs whose logical date is 2024-03-15.
-DAILY_RUN_RECORDS_SQL = FEED_OBJECTS + _STORED_FORM + """
+DAILY_RUN_RECORDS_SQL = FEED_OBJECTS + STORED_FORM + """
 WHERE is_valid AND run_id IN (SELECT run_id FROM run_requests
                               WHERE CAST(timezone('UTC', logical_date) AS DATE) = DATE '2024-03-15')
 """

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["neo_messages", "neo_records", "neo_catalog", "orbit_classes", "feed_responses",
+TABLES = ["neo_messages", "neo_records", "neo_catalog", "orbit_classes", "feed_responses", "feed_retries",
           "run_requests", "consumer_offsets"]
 
 
