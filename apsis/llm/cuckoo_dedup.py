@@ -20,6 +20,7 @@ from apsis.sources.tables import read_table
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SLOTS = 4
 MAX_KICKS = 200
+INDEX_DIGESTS = 250_000
 
 
 class CuckooIndex:
@@ -117,27 +118,36 @@ def index_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(rows, columns=["digest", "keep_id", "group_size"]).astype({"keep_id": "Int64"})
 
 
-def find_copies(documents: DataFrame, salts: int = 256) -> DataFrame:
+def find_copies(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the largest doc_id stays, with every row that has that id; a
-    group without any id keeps its rows.  Texts are read once.  A large group is split over
-    ``salts`` parts that are counted before they meet, so that no task holds it.
+    group without any id keeps its rows.  Texts are read once.
+    """
+    digests = write_parquet(documents.select("doc_id", normalised_digest("text").alias("digest")),
+                            job_dir(documents.sparkSession, "digests"))
+    return find_digest_copies(digests).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def find_digest_copies(digests: DataFrame, salts: int = 256) -> DataFrame:
+    """Add keep_id, group_size and kept to rows of (doc_id, digest, ...).
+
+    A large group is split over ``salts`` parts that are counted before they meet, so
+    that no task holds it.  The number of indexes follows the number of rows: each
+    holds about INDEX_DIGESTS of them, whatever the size of the table.
     """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int")
-    digests = write_parquet(
-        documents.select("doc_id", normalised_digest("text").alias("digest"))
-        .withColumn("part", part), job_dir(documents.sparkSession, "digests"))
     # One exchange by (digest, part) serves the counts and the join back.
-    rows = digests.repartition("digest", "part")
+    rows = digests.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int")) \
+        .repartition("digest", "part")
     parts = rows.groupBy("digest", "part").agg(F.max("doc_id").alias("top"),
                                                F.count(F.lit(1)).alias("size_"))
-    totals = parts.repartition("digest").select("digest", "top", "size_").mapInPandas(
+    indexes = max(digests.sparkSession.sparkContext.defaultParallelism, digests.count() // INDEX_DIGESTS)
+    totals = parts.repartition(indexes, "digest").select("digest", "top", "size_").mapInPandas(
         index_groups, "digest binary, keep_id long, group_size long")
     placed = parts.select("digest", "part").join(totals, "digest")
-    return rows.join(placed, ["digest", "part"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+    return rows.join(placed, ["digest", "part"]).drop("part").withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,9 @@ Two texts link when their sets of word shingles have a Jaccard similarity of
 at least the threshold.  If they do, their shortest sufficient prefixes share
 a shingle under any global order, so a candidate pair must do so under two
 orders, and agree in length and bitmap, before its sets are compared.  Both
-orders put rare shingles first, by counts over all documents.
+orders put rare shingles first, by counts over all documents.  Of most documents
+only the prefix is kept: whole sets are taken from the texts once more, for the
+documents in a candidate pair alone.
 
 Groups of near copies are never expanded into all pairs.  The first round
 links each prefix shingle's documents to a few leaders.  The second compares
@@ -20,8 +22,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from apsis.llm.row_keys import with_source
 from apsis.operators.components import connected_components
 from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
@@ -60,44 +64,65 @@ def slot_counts(documents: DataFrame, width: int) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pd.DataFrame({"slot": used, "n": total[used]})
 
-    rows = (documents.select("text").mapInPandas(count, "slot int, n long")
+    # Every task sends a row per slot, so a few splits are counted in one task.
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, documents.rdd.getNumPartitions() // 8)
+    rows = (documents.select("text").coalesce(tasks).mapInPandas(count, "slot int, n long")
             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
     total = np.zeros(SLOTS, np.int64)
     total[rows.slot.to_numpy(np.int64)] = rows.n
     return total
 
 
-def signatures(documents: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(row, doc_id, n, set_key, tokens, other_prefix, bitmap) per document.
+def _places(counts: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """How often each shingle's slot was seen."""
+    return counts[(found % np.uint64(SLOTS)).astype(np.int64)]
+
+
+def _tokens(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _prefix_length(n: int, percent: int) -> int:
+    return n - -(-percent * n // 100) + 1
+
+
+def signatures(documents: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
+    """(source, doc_id, n, set_key, prefix): 32-bit shingle hashes that come first in the first order."""
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            signed = []
+            for text in batch.text:
+                found = shingles(text, width)
+                order = np.lexsort((found, _places(counts.value, found)))
+                signed.append((len(found), xxhash.xxh3_128_digest(found.tobytes()),
+                               _tokens(found[order[:_prefix_length(len(found), percent)]])))
+            yield batch[["file", "row", "doc_id"]].astype({"doc_id": "Int64"}).join(
+                pd.DataFrame(signed, batch.index, ["n", "set_key", "prefix"]))
+
+    return documents.select("source.*", "doc_id", "text").mapInPandas(
+        sign, "file long, row long, doc_id long, n long, set_key binary, prefix array<int>").select(
+        F.struct("file", "row").alias("source"), "doc_id", "n", "set_key", "prefix")
 
-    ``tokens`` are 32-bit shingle hashes in the first order, so its prefix is a
-    slice; ``other_prefix`` is the prefix under the second order.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
 
+def whole_sets(documents: DataFrame, nodes: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
+    """(node, n, tokens, other_prefix, bitmap) of the documents of ``nodes`` (source, node).
+
+    ``other_prefix`` comes first in the second order, which differs among equally common shingles.
+    """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = shared.value
         for batch in batches:
             rows = []
-            for row, doc_id, text in zip(batch.row, batch.doc_id, batch.text):
+            for node, text in zip(batch.node, batch.text):
                 found = shingles(text, width)
-                n = len(found)
-                often = seen[(found % np.uint64(SLOTS)).astype(np.int64)]
-                tokens = (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                band = np.log2(often + 1).astype(np.int64)
-                prefix = n - -(-percent * n // 100) + 1
+                band = np.log2(_places(counts.value, found) + 1).astype(np.int64)
                 bits = np.zeros(64 * BITMAP_LONGS, np.uint8)
                 bits[(found >> np.uint64(20)) % np.uint64(len(bits))] = 1
-                rows.append((row, doc_id, n, xxhash.xxh3_128_digest(found.tobytes()),
-                             tokens[np.lexsort((found, often))],
-                             tokens[np.lexsort((~found, band))][:prefix],
-                             np.packbits(bits).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["row", "doc_id", "n", "set_key", "tokens", "other_prefix",
-                                              "bitmap"]).astype({"doc_id": "Int64"})
+                other = np.lexsort((~found, band))[:_prefix_length(len(found), percent)]
+                rows.append((node, len(found), _tokens(found), _tokens(found[other]), np.packbits(bits).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["node", "n", "tokens", "other_prefix", "bitmap"])
 
-    return documents.select("row", "doc_id", "text").mapInPandas(
-        sign, "row long, doc_id long, n long, set_key binary, tokens array<int>, "
-              "other_prefix array<int>, bitmap array<long>")
+    return documents.select("source", "text").join(nodes, "source").select("node", "text").mapInPandas(
+        sign, "node long, n long, tokens array<int>, other_prefix array<int>, bitmap array<long>")
 
 
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
@@ -143,32 +168,39 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     linked row has an id.  Comparisons use 32-bit shingle hashes, so a wrong
     link needs a hash collision in a pair that misses the threshold by one.
     """
-    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    return near_duplicate_rows(rows, width, percent).select(
+    return near_duplicate_rows(with_source(documents), width, percent).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """(row, doc_id, n_shingles, first) for every (row, doc_id, text), with a unique long ``row``.
+    """(source, doc_id, n_shingles, first) for every row, with ``source`` as by ``with_source``.
 
-    ``first`` has the doc_id and row of the group's first row: the one with the
-    smallest doc_id, and of several the smallest row.  Rows without an id come last.
+    ``first`` has the doc_id and source of the group's first row: the one with the
+    smallest doc_id, and of several the smallest source.  Rows without an id come last.
     """
     spark = documents.sparkSession
     folder = job_dir(spark, "near-duplicates")
-    signed = write_parquet(
-        signatures(documents, slot_counts(documents, width), width, percent), f"{folder}/signatures")
+    counts = spark.sparkContext.broadcast(slot_counts(documents, width))
+    signed = write_parquet(signatures(documents, counts, width, percent)
+                           .withColumn("row", F.monotonically_increasing_id()), f"{folder}/signatures")
     worded = signed.where("n > 0")
     classes = write_parquet(worded.groupBy("set_key").agg(
-        F.min("row").alias("node"), F.min(_place("doc_id", "row")).alias("first")), f"{folder}/classes")
+        F.min("row").alias("node"), F.min(_place("doc_id", "source")).alias("first")), f"{folder}/classes")
     sets = worded.withColumnRenamed("row", "node")
-    prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     part = F.pmod(F.xxhash64("node"), F.lit(LEADERS)).cast("int")
     parts = F.explode(F.sequence(F.lit(0), F.lit(LEADERS - 1))).alias("part")
-    # Only the prefixes are shuffled to find each class's node, not the whole sets.
-    entries = (sets.select("node", "n", F.slice("tokens", F.lit(1), prefix).alias("prefix"))
-               .join(classes.select("node"), "node", "left_semi")
-               .select("node", "n", part.alias("part"), F.posexplode("prefix").alias("at", "token")))
+
+    def linked(candidates: DataFrame, name: str) -> DataFrame:
+        """The candidate pairs that meet the threshold; only their documents' sets are built and moved."""
+        pairs = write_parquet(candidates, f"{folder}/{name}-pairs")
+        ends = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
+        nodes = write_parquet(sets.select("source", "node").join(ends, "node"), f"{folder}/{name}-nodes")
+        whole = write_parquet(whole_sets(documents, nodes, counts, width, percent), f"{folder}/{name}-sets")
+        return write_parquet(_linked(pairs, whole, percent), f"{folder}/{name}-links")
+
+    entries = (sets.select("node", "n", "prefix").join(classes.select("node"), "node", "left_semi")
+               .select("node", F.col("n").cast("int").alias("n"), part.alias("part"),
+                       F.posexplode("prefix").alias("at", "token")))
     repeated = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .where("low < high").select("token", parts)
     shared = write_parquet(entries.join(repeated, ["token", "part"]), f"{folder}/shared")
@@ -176,8 +208,7 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
     leaders = shared.groupBy("token", "part").agg(
         F.min("node").alias("leader"), F.min_by("n", "node").alias("n"), F.min_by("at", "node").alias("at")) \
         .select("token", F.struct(F.col("leader").alias("node"), "n", "at").alias("other"))
-    led = shared.join(leaders, "token").where("node != other.node")
-    first = write_parquet(_linked(_candidates(led, percent), sets, percent), f"{folder}/first-links")
+    first = linked(_candidates(shared.join(leaders, "token").where("node != other.node"), percent), "first")
 
     grouped = connected_components(first)
     placed = write_parquet(shared.join(grouped, "node", "left").withColumn(
@@ -188,7 +219,7 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
     outside = placed.join(mixed.select("token", "largest"), "token").where("component != largest").select(
         "token", F.struct("node", "n", "at").alias("other"), F.col("component").alias("other_component"), parts)
     across = placed.join(outside, ["token", "part"]).where("component != other_component")
-    second = write_parquet(_linked(_candidates(across, percent), sets, percent), f"{folder}/second-links")
+    second = linked(_candidates(across, percent), "second")
 
     nodes = classes.join(connected_components(first.unionByName(second)), "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
@@ -197,23 +228,24 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
     return _label_rows(signed, labels)
 
 
-def _place(doc_id: str, row: str) -> Column:
-    """Sorts rows by id, then row; those without an id come last."""
-    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), F.col(row).alias("row"))
+def _place(doc_id: str, source: str) -> Column:
+    """Sorts rows by id, then source; those without an id come last."""
+    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"),
+                    F.col(source).alias("source"))
 
 
 def _label_rows(signed: DataFrame, labels: DataFrame, parts: int = 256) -> DataFrame:
     """Give each row its set's label; the rows of a large class are split over ``parts`` keys."""
     part: Column = F.pmod(F.xxhash64("row"), F.lit(parts))
-    rows = signed.select("doc_id", "n", "row", F.when(F.col("n") > 0, F.col("set_key"))
+    rows = signed.select("doc_id", "n", "source", F.when(F.col("n") > 0, F.col("set_key"))
                          .otherwise(F.col("row").cast("string").cast("binary")).alias("set_key"),
                          part.alias("part")).repartition("set_key", "part")
     spread = rows.select("set_key", "part").distinct().join(labels, "set_key")
     return rows.join(spread, ["set_key", "part"], "left").select(
-        "row", "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("first")).otherwise(_place("doc_id", "row")).alias("first"))
+        "source", "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("first")).otherwise(_place("doc_id", "source")).alias("first"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return near_duplicate_groups(read_table(spark, folder, "documents"))

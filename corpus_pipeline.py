@@ -13,15 +13,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from apsis.llm.bin_packing import pack_documents
-from apsis.llm.cuckoo_dedup import find_copies, normalised_digest
+from apsis.llm.cuckoo_dedup import find_digest_copies, normalised_digest
 from apsis.llm.jaccard_join import near_duplicate_rows
 from apsis.llm.language_id import UNDETERMINED, identify_language, train_language_model
+from apsis.llm.row_keys import with_source
 from apsis.llm.rule_cascade import apply_quality_rules
 from apsis.llm.token_ids import default_vocabulary
 from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
 from apsis.sources.tables import read_table
 
+SOURCE = "_source_of_row"  # where a row lies in the files of its table
+
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
     """Rows that ``judge`` lets pass; column names cannot clash with those it adds."""
@@ -43,28 +46,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
                  f"lang_pred != '{UNDETERMINED}' AND lang_score >= 0.5")
 
 
+def _without(docs: DataFrame, gone: DataFrame, name: str) -> DataFrame:
+    """Rows of ``docs`` whose source is not in ``gone``, which is written first.
+
+    While few rows go, Spark can then send their sources to the texts, not the texts to them.
+    """
+    left = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != SOURCE]).alias("document"), SOURCE)
+    return left.join(write_parquet(gone.select(F.col("source").alias(SOURCE)), job_dir(docs.sparkSession, name)),
+                     SOURCE, "left_anti").select("document.*")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the row with the largest doc_id of each text, once if it is repeated."""
-    gone = find_copies(docs).where("NOT kept").select(
-        F.col("doc_id").alias("gone_id"), F.unhex("text_sha256").alias("gone_digest")).distinct()
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key"),
-                        normalised_digest("text").alias("digest"))
-    left = keyed.join(gone, F.col("key").eqNullSafe(F.col("gone_id"))
-                      & (F.col("digest") == F.col("gone_digest")), "left_anti")
-    return left.dropDuplicates(["key", "digest"]).select("row.*")
+    """Keep the row with the largest doc_id of each text, once if it is repeated.
+
+    Null and empty texts are equal.  A group without any id keeps one row.
+    """
+    rows = with_source(docs, SOURCE)
+    digests = write_parquet(rows.select(F.col(SOURCE).alias("source"), "doc_id", normalised_digest("text").alias("digest")),
+                            job_dir(spark, "digests"))
+    kept = find_digest_copies(digests).where("kept").groupBy("digest").agg(F.min("source").alias("source"))
+    return _without(rows, digests.join(kept, ["digest", "source"], "left_anti"), "exact-copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows are told apart by a key that is written with them, since ids may be
-    repeated or missing.
+    Rows are told apart by their place in the files, since ids may be repeated or
+    missing.  Null and wordless texts have no near copies.
     """
-    keyed = write_parquet(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
-                          job_dir(spark, "keyed-documents"))
-    gone = near_duplicate_rows(keyed.select("row", "document.doc_id", "document.text")) \
-        .where("row != first.row").select("row")
-    return keyed.join(gone, "row", "left_anti").select("document.*")
+    rows = with_source(docs, SOURCE)
+    gone = near_duplicate_rows(rows.select("doc_id", "text", F.col(SOURCE).alias("source"))).where(
+        "source != first.source")
+    return _without(rows, gone, "near-copies")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
