@@ -17,7 +17,8 @@ found that way.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,33 +35,90 @@ from apsis.sources.tables import read_table
 SLOTS = 1 << 18
 BITMAP_LONGS = 16
 LEADERS = 8
+FILTER_BITS = 1 << 24
+PORTION = 1 << 18
 
 
-def shingles(text: str | None, width: int) -> np.ndarray:
-    """Distinct 64-bit hashes of the text's ``width``-word shingles.
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(size, base, np.uint64)))
 
-    A-Z are lower-cased and ASCII white space separates words.  A shorter text
-    is one shingle; a text without words has none.
+
+class WordHashes:
+    """Hashes of all words of many texts at once.
+
+    A-Z are lower-cased and ASCII white space separates words.  A word's hash is a
+    polynomial in its bytes modulo 2**64, read off running totals over all bytes.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    span = min(width, len(words))
-    mixed = np.full(len(words) - span + 1, span, np.uint64)
+
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, seed: int = 0):
+        self.values = np.random.default_rng(seed).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.values[65:91] = self.values[97:123]
+        self.is_letter = np.ones(256, bool)
+        self.is_letter[[9, 10, 11, 12, 13, 32]] = False
+        self._grow(1 << 16)
+
+    def _grow(self, size: int) -> None:
+        self.up, self.down = _powers(self.BASE, size), _powers(pow(self.BASE, -1, 1 << 64), size)
+
+    def of_texts(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all words, in order, and the number of words up to the end of each text."""
+        encoded = [(text or "").encode("utf-8", "replace") for text in texts]
+        data = np.frombuffer(b"\n".join([b"", *encoded, b""]), np.uint8)
+        if len(data) > len(self.up):
+            self._grow(2 * len(data))
+        edges = np.flatnonzero(np.diff(self.is_letter[data])) + 1
+        starts, ends = edges[::2], edges[1::2]
+        totals = np.cumsum(self.values[data] * self.up[:len(data)])
+        codes = (totals[ends - 1] - totals[starts - 1]) * self.down[starts]
+        codes ^= codes >> np.uint64(32)
+        return codes, np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded]))
+
+
+def _runs(codes: np.ndarray, span: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``span`` words."""
+    mixed = np.full(max(0, len(codes) - span + 1), span, np.uint64)
     for j in range(span):
         mixed = (mixed ^ codes[j:j + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return mixed
+
+
+def shingle_sets(texts: Iterable[str | None], width: int, hashes: WordHashes) -> Iterator[np.ndarray]:
+    """For each text, the distinct hashes of its ``width``-word shingles, ascending.
+
+    A shorter text is one shingle; a text without words has none.
+    """
+    codes, ends = hashes.of_texts(texts)
+    runs, start = _runs(codes, width), 0
+    for end in ends.tolist():
+        short = end - start < width
+        found = np.sort(_runs(codes[start:end], max(1, end - start)) if short else runs[start:end - width + 1])
+        start = end
+        yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+
+
+def _portions(texts: pd.Series) -> Iterator[pd.Series]:
+    """The texts in turn, about PORTION characters together or one longer text."""
+    yield from (some for _, some in texts.groupby(texts.str.len().fillna(0).cumsum() // PORTION))
 
 
 def slot_counts(documents: DataFrame, width: int) -> np.ndarray:
-    """Shingle counts over all documents, in SLOTS hash slots: a fixed 2 MB at any size."""
+    """Shingle counts over all documents, in SLOTS hash slots: a fixed 2 MB at any size.
+
+    Texts shorter than a shingle are left out: the counts only order shingles.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            found = np.concatenate([shingles(t, width) for t in batch.text])
-            total += np.bincount((found % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        total, hashes = np.zeros(SLOTS, np.int64), WordHashes()
+        for texts in (some for batch in batches for some in _portions(batch.text)):
+            codes, ends = hashes.of_texts(texts)
+            runs = _runs(codes, width)
+            # A run that starts less than its width before a text's end goes on into the next text.
+            across = (ends[:, None] - np.arange(1, width)).ravel()
+            whole = np.ones(len(runs), bool)
+            whole[across[(across >= 0) & (across < len(runs))]] = False
+            total += np.bincount((runs[whole] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"slot": used, "n": total[used]})
 
@@ -73,6 +131,16 @@ def slot_counts(documents: DataFrame, width: int) -> np.ndarray:
     return total
 
 
+def wanted_slots(nodes: DataFrame) -> np.ndarray:
+    """One bit for each of FILTER_BITS hash slots that a ``source`` of ``nodes`` falls in: a fixed 2 MB."""
+    slot = F.pmod(F.xxhash64("source"), F.lit(FILTER_BITS))
+    words = nodes.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(pmod(xxhash64(source), 64) AS INT))")).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words.word.to_numpy(np.int64)] = words.bits
+    return bits
+
+
 def _places(counts: np.ndarray, found: np.ndarray) -> np.ndarray:
     """How often each shingle's slot was seen."""
     return counts[(found % np.uint64(SLOTS)).astype(np.int64)]
@@ -89,11 +157,11 @@ def _prefix_length(n: int, percent: int) -> int:
 def signatures(documents: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
     """(source, doc_id, n, set_key, prefix): 32-bit shingle hashes that come first in the first order."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
         for batch in batches:
             signed = []
-            for text in batch.text:
-                found = shingles(text, width)
-                order = np.lexsort((found, _places(counts.value, found)))
+            for found in (found for some in _portions(batch.text) for found in shingle_sets(some, width, hashes)):
+                order = np.argsort(_places(counts.value, found), kind="stable")
                 signed.append((len(found), xxhash.xxh3_128_digest(found.tobytes()),
                                _tokens(found[order[:_prefix_length(len(found), percent)]])))
             yield batch[["file", "row", "doc_id"]].astype({"doc_id": "Int64"}).join(
@@ -107,22 +175,32 @@ def signatures(documents: DataFrame, counts: Broadcast, width: int, percent: int
 def whole_sets(documents: DataFrame, nodes: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
     """(node, n, tokens, other_prefix, bitmap) of the documents of ``nodes`` (source, node).
 
-    ``other_prefix`` comes first in the second order, which differs among equally common shingles.
+    ``other_prefix`` comes first in the second order, which differs among equally
+    common shingles.  Texts are not shuffled: a filter of fixed size tells while they
+    are read which may be wanted, and the join with ``nodes`` drops the others.
     """
+    wanted = documents.sparkSession.sparkContext.broadcast(wanted_slots(nodes))
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
         for batch in batches:
+            slot = batch.slot.to_numpy(np.int64)
+            batch = batch[(wanted.value[slot >> 6] >> (slot & 63) & 1) == 1]
             rows = []
-            for node, text in zip(batch.node, batch.text):
-                found = shingles(text, width)
+            sets = (found for some in _portions(batch.text) for found in shingle_sets(some, width, hashes))
+            for file, row, found in zip(batch.file, batch.row, sets):
                 band = np.log2(_places(counts.value, found) + 1).astype(np.int64)
                 bits = np.zeros(64 * BITMAP_LONGS, np.uint8)
                 bits[(found >> np.uint64(20)) % np.uint64(len(bits))] = 1
                 other = np.lexsort((~found, band))[:_prefix_length(len(found), percent)]
-                rows.append((node, len(found), _tokens(found), _tokens(found[other]), np.packbits(bits).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["node", "n", "tokens", "other_prefix", "bitmap"])
+                rows.append((file, row, len(found), _tokens(found), _tokens(found[other]),
+                             np.packbits(bits).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["file", "row", "n", "tokens", "other_prefix", "bitmap"])
 
-    return documents.select("source", "text").join(nodes, "source").select("node", "text").mapInPandas(
-        sign, "node long, n long, tokens array<int>, other_prefix array<int>, bitmap array<long>")
+    signed = documents.select("source.*", F.pmod(F.xxhash64("source"), F.lit(FILTER_BITS)).alias("slot"), "text") \
+        .mapInPandas(sign, "file long, row long, n long, tokens array<int>, other_prefix array<int>, "
+                           "bitmap array<long>")
+    return nodes.select("node", "source.*").join(signed, ["file", "row"]).drop("file", "row")
 
 
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
@@ -185,22 +263,25 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
                            .withColumn("row", F.monotonically_increasing_id()), f"{folder}/signatures")
     worded = signed.where("n > 0")
     classes = write_parquet(worded.groupBy("set_key").agg(
-        F.min("row").alias("node"), F.min(_place("doc_id", "source")).alias("first")), f"{folder}/classes")
-    sets = worded.withColumnRenamed("row", "node")
+        F.min(_place("doc_id", "source")).alias("first"), F.min_by(F.struct(
+            F.col("row").alias("node"), "source", F.col("n").cast("int").alias("n"), "prefix"), "row").alias("one"))
+        .select("set_key", "first", "one.*"), f"{folder}/classes")
     part = F.pmod(F.xxhash64("node"), F.lit(LEADERS)).cast("int")
     parts = F.explode(F.sequence(F.lit(0), F.lit(LEADERS - 1))).alias("part")
 
+    whole = []
+
     def linked(candidates: DataFrame, name: str) -> DataFrame:
-        """The candidate pairs that meet the threshold; only their documents' sets are built and moved."""
+        """The candidate pairs that meet the threshold; only their documents' sets are built, once."""
         pairs = write_parquet(candidates, f"{folder}/{name}-pairs")
         ends = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
-        nodes = write_parquet(sets.select("source", "node").join(ends, "node"), f"{folder}/{name}-nodes")
-        whole = write_parquet(whole_sets(documents, nodes, counts, width, percent), f"{folder}/{name}-sets")
-        return write_parquet(_linked(pairs, whole, percent), f"{folder}/{name}-links")
+        for built in whole:
+            ends = ends.join(built.select("node"), "node", "left_anti")
+        nodes = write_parquet(classes.select("source", "node").join(ends, "node"), f"{folder}/{name}-nodes")
+        whole.append(write_parquet(whole_sets(documents, nodes, counts, width, percent), f"{folder}/{name}-sets"))
+        return write_parquet(_linked(pairs, reduce(DataFrame.unionByName, whole), percent), f"{folder}/{name}-links")
 
-    entries = (sets.select("node", "n", "prefix").join(classes.select("node"), "node", "left_semi")
-               .select("node", F.col("n").cast("int").alias("n"), part.alias("part"),
-                       F.posexplode("prefix").alias("at", "token")))
+    entries = classes.select("node", "n", part.alias("part"), F.posexplode("prefix").alias("at", "token"))
     repeated = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
         .where("low < high").select("token", parts)
     shared = write_parquet(entries.join(repeated, ["token", "part"]), f"{folder}/shared")
@@ -221,7 +302,7 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
     across = placed.join(outside, ["token", "part"]).where("component != other_component")
     second = linked(_candidates(across, percent), "second")
 
-    nodes = classes.join(connected_components(first.unionByName(second)), "node", "left") \
+    nodes = classes.select("set_key", "node", "first").join(connected_components(first.unionByName(second)), "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     smallest = nodes.groupBy("component").agg(F.min("first").alias("first"))
     labels = nodes.drop("first").join(smallest, "component").select("set_key", "first")
