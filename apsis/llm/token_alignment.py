@@ -30,7 +30,7 @@ from apsis.sinks.files import write_parquet
 from apsis.sources.tables import read_table
 
 PIECE_IDS = 1 << 15  # more than the ids of the piece vocabulary
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -102,30 +102,35 @@ class TokenizerPair:
 
 def _aligned_chunk(pair: TokenizerPair, chunk: int, doc_ids: list, texts: list) -> pd.DataFrame:
     """One row per document, and one (with ``pairs``) that lists the chunk's distinct linked pairs."""
-    ids = [pair.encode(text) for text in texts]
-    n_a, n_b = (np.array([len(one[side]) for one in ids], np.int64) for side in (0, 1))
-    a, b = (np.fromiter((i for one in ids for i in one[side]), np.int64, n.sum()) for side, n in ((0, n_a), (1, n_b)))
+    ids = [[np.array(side, np.int64) for side in pair.encode(text)] for text in texts]
+    n_a, n_b = (np.array([len(one[side]) for one in ids]) for side in (0, 1))
+    a, b = (np.concatenate([one[side] for one in ids]) for side in (0, 1))
     ends_a, ends_b = np.cumsum(pair.length_a[a]), np.cumsum(pair.length_b[b])
     group_a, group_b = follow_pointers(ends_a, ends_b)
     at_a, at_b = overlapping_pairs(ends_a, ends_b)
-    document = np.repeat(np.arange(len(ids)), n_a)
+    document = np.repeat(np.arange(len(ids)), n_a)[at_a]
     codes, place = np.unique(a[at_a] * PIECE_IDS + b[at_b], return_inverse=True)
-    held = np.unique(document[at_a] * len(codes) + place) % max(len(codes), 1)
+    size, n_links = max(len(codes), 1), np.bincount(document, minlength=len(ids))
+    links = np.sort(document * size + place)
+    place = links % size
+    holders = np.bincount(place[np.append(True, links[1:] != links[:-1])[:len(links)]], minlength=len(codes))
+    from_link = np.concatenate([[0], np.cumsum(n_links)])
+    # A document's places are stored as steps from one to the next, which are small.
+    steps, first = np.diff(place, prepend=0), from_link[:-1][n_links > 0]
+    steps[first] = place[first]
+    steps = steps.astype("<u2" if steps.max(initial=0) < 1 << 16 else "<u4")
     written = pair.written_groups(a, b, group_a, group_b)
-    n_links = np.bincount(document[at_a], minlength=len(ids))
     from_token = np.concatenate([[0], np.cumsum(n_a + n_b)])
-    from_link = np.concatenate([[0], np.cumsum(n_links)])
     from_a = np.cumsum(n_a) - n_a
-    place = place.astype("<u4")
     rows = []
     for i, doc_id in enumerate(doc_ids):
         text = "".join(written[from_token[i]:from_token[i + 1]])[:-1]
         groups = group_a[from_a[i] + n_a[i] - 1] - group_a[from_a[i]] + 1 if text else 0
         rows.append((chunk, doc_id, n_a[i], n_b[i], groups, hashlib.sha256(text.encode()).hexdigest() if text else "",
-                     place[from_link[i]:from_link[i + 1]].tobytes(), None, None))
-    rows.append((chunk, None, 0, 0, 0, None, None, codes, np.bincount(held, minlength=len(codes))))
-    return pd.DataFrame(rows, columns=["chunk", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links",
-                                       "pairs", "holders"]).astype({"doc_id": "Int64"})
+                     n_links[i], steps[from_link[i]:from_link[i + 1]].tobytes(), None, None))
+    rows.append((chunk, None, 0, 0, 0, None, 0, None, codes, holders))
+    return pd.DataFrame(rows, columns=["chunk", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links",
+                                       "links", "pairs", "holders"]).astype({"doc_id": "Int64"})
 
 
 def align_documents(documents: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
@@ -148,17 +153,18 @@ def align_documents(documents: DataFrame, byte_vocabulary: str, piece_model: str
             yield _aligned_chunk(pair, chunk, doc_ids, texts)
 
     return documents.select("doc_id", "text").mapInPandas(
-        align, "chunk long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary, "
-               "pairs array<long>, holders array<long>")
+        align, "chunk long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_links long, "
+               "links binary, pairs array<long>, holders array<long>")
 
 
 def _scored(key: tuple, documents: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
     """Look up every link of a chunk's documents in the chunk's pairs."""
     pairs = pairs.sort_values("place")
     count, best = pairs["count"].to_numpy(np.int64), pairs.best.to_numpy(np.int64)
-    links = [np.frombuffer(value, "<u4") for value in documents.links]
+    links = [np.cumsum(np.frombuffer(value, f"<u{len(value) // n}"), dtype=np.int64) if n else np.empty(0, np.int64)
+             for value, n in zip(documents.links, documents.n_links)]
     return documents.drop(columns=["chunk", "links"]).assign(
-        n_links=[len(found) for found in links], n_best=[best[found].sum() for found in links],
+        n_best=[best[found].sum() for found in links],
         count_sum=[count[found].sum() for found in links])
 
 
