@@ -121,32 +121,42 @@ class ByteConvNet:
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 300,
-                         passage_chars: int = 1000) -> ByteConvNet | None:
+                         windows_per_language: int = 2000) -> ByteConvNet | None:
     """Fit on (doc_id, text, lang) rows; None if no row has both a text and a language.
 
-    At most ``per_language`` documents per language are used, one passage of
-    ``passage_chars`` characters each, from a place that the text's hash picks.
+    A training row is one window of bytes with its document's language.  The
+    whole texts of at most ``per_language`` documents per language are cut into
+    windows, and at most ``windows_per_language`` of these are used, so the model
+    is fitted in constant memory and every part of a text is as likely to be used.
     """
     sample = balanced_sample(labelled.select("doc_id", F.col("lang").alias("label")), labelled,
                              per_language)
-    room = F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1
-    passages = sample.select("label", F.substring(
-        "text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(passage_chars))
-        .alias("text")).orderBy("label", "text").toPandas()
-    passages = passages[passages.text.map(lambda t: bool(LETTER.search(t)))]
-    if passages.empty:
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for label, text in zip(batch.label, batch.text):
+                if LETTER.search(text):
+                    windows = byte_windows(text)
+                    for lo in range(0, len(windows), 4096):
+                        yield pd.DataFrame({"label": label, "window": [w.tobytes() for w in windows[lo:lo + 4096]]})
+
+    key = F.xxhash64("window")
+    rows = (sample.mapInPandas(cut, "label string, window binary")
+            .groupBy("label", F.pmod(key, F.lit(windows_per_language)).alias("bucket"))
+            .agg(F.min_by("window", key).alias("window")).orderBy("label", "bucket").toPandas())
+    if rows.empty:
         return None
-    languages = sorted(passages.label.unique())
-    rows = [byte_windows(t) for t in passages.text]
-    labels = np.repeat([languages.index(v) for v in passages.label], [len(r) for r in rows])
-    return ByteConvNet(languages).fit(np.concatenate(rows), labels)
+    languages = sorted(rows.label.unique())
+    windows = np.frombuffer(b"".join(rows.window), np.uint8).reshape(-1, WINDOW)
+    return ByteConvNet(languages).fit(windows, rows.label.map(languages.index).to_numpy())
 
 
 def identify_language(documents: DataFrame, model: ByteConvNet | None) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``lang_score`` (0 to 1) for every whole text.
 
     A null text or one without a letter is ``und`` with score 0, as is every
-    text if there is no model.  All other columns pass through unchanged.
+    text if there is no model.  Other columns pass through unchanged, but an
+    input column named like one of the two is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

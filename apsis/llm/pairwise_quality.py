@@ -2,8 +2,9 @@
 
 Every (good, bad) pair of labelled documents is a preference.  The score is
 linear in a text's features, and its weights minimise the logistic loss on
-the pair's feature difference.  A quantile of the scores, at the share of bad
-labels, separates the classes.
+the pair's feature difference, over a bounded sample.  The quantile of the
+scores of all labelled documents, at the share of bad labels, separates the
+classes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from apsis.llm.samples import balanced_sample, in_fold
+from apsis.session import job_dir
+from apsis.sinks.files import write_parquet
 from apsis.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -38,7 +41,7 @@ def text_features(text: str | None) -> np.ndarray:
 
 
 class PairwiseRanker:
-    def __init__(self, good: np.ndarray, bad: np.ndarray, bad_share: float,
+    def __init__(self, good: np.ndarray, bad: np.ndarray,
                  pairs: int = 20000, steps: int = 400, penalty: float = 1e-3, seed: int = 5):
         """Learn from up to ``pairs`` random preferences of a good row over a bad one."""
         both = np.concatenate([good, bad])
@@ -50,20 +53,10 @@ class PairwiseRanker:
         for _ in range(steps):
             miss = 1 / (1 + np.exp(np.clip(gap @ self.weights, -50, 50)))
             self.weights += 0.5 * (gap.T @ miss / pairs - penalty * self.weights)
-        scores = np.concatenate([self.raw(good), self.raw(bad)])
-        mass = np.concatenate([np.full(len(good), (1 - bad_share) / len(good)),
-                               np.full(len(bad), bad_share / len(bad))])
-        order = scores.argsort()
-        cut = int(np.searchsorted(mass[order].cumsum(), bad_share - 1e-9)) + 1
-        ranked = scores[order]
-        self.threshold = (ranked[min(cut, len(ranked) - 1)] + ranked[min(cut, len(ranked)) - 1]) / 2
 
     def raw(self, features: np.ndarray) -> np.ndarray:
         return (features - self.centre) / self.scale @ self.weights
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(self.threshold - self.raw(features), -50, 50)))
-
 
 def train_quality_ranker(documents: DataFrame, labels: DataFrame,
                          per_label: int = 1500) -> PairwiseRanker | None:
@@ -81,37 +74,54 @@ def train_quality_ranker(documents: DataFrame, labels: DataFrame,
     rows = (balanced_sample(labels, documents, per_label).selectExpr("int(label) label", "text")
             .mapInPandas(features, "label int, features array<double>")
             .orderBy("label", "features").toPandas())
-    sizes = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
-    sides = [np.array(rows.features[rows.label == v].tolist()) for v in (1, 0)]
-    if not len(sides[0]) or not len(sides[1]):
-        return None
-    return PairwiseRanker(*sides, bad_share=sizes[0] / (sizes[0] + sizes[1]))
-
+    good, bad = [np.array(rows.features[rows.label == v].tolist()) for v in (1, 0)]
+    return PairwiseRanker(good, bad) if len(good) and len(bad) else None
 
-def score_quality(documents: DataFrame, ranker: PairwiseRanker | None) -> DataFrame:
-    """(doc_id, score) for every whole text; a null text scores as an empty one.
 
-    The score is between 0 and 1, from 0.5 on for texts above the quantile
-    threshold.  Without a ranker every score is 0.5.
-    """
+def rank_documents(documents: DataFrame, ranker: PairwiseRanker) -> DataFrame:
+    """(doc_id, rank) of every whole text, any real number; a null text ranks as an empty one."""
     shared = documents.sparkSession.sparkContext.broadcast(ranker)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values = np.full(len(batch), 0.5)
-            if shared.value and len(batch):
-                values = shared.value.score(np.array([text_features(t) for t in batch.text]))
-            yield pd.DataFrame({"doc_id": batch.doc_id, "score": values})
+            if len(batch):
+                features = np.array([text_features(t) for t in batch.text])
+                yield pd.DataFrame({"doc_id": batch.doc_id, "rank": shared.value.raw(features)})
 
     columns = documents.select("doc_id", "text")
-    return columns.mapInPandas(score, columns.select("doc_id").schema.add("score", "double"))
+    return columns.mapInPandas(rank, columns.select("doc_id").schema.add("rank", "double"))
+
+
+def rank_threshold(ranked: DataFrame, labels: DataFrame) -> float:
+    """The rank below which the share of labelled documents is that of bad labels.
+
+    It lies midway between two successive ranks.  Only these reach the driver.
+    """
+    known = ranked.join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
+    rows, bad = known.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
+    if not rows:
+        return 0.0
+    ends = [min(bad + k, rows) / rows for k in (0, 1)]
+    return sum(known.agg(F.percentile_approx("rank", ends, 100_000)).first()[0]) / 2
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, ranker: PairwiseRanker | None) -> DataFrame:
+    """(doc_id, score) for every whole text; a null text scores as an empty one.
+
+    The score is between 0 and 1, from 0.5 on for texts above the threshold that
+    ``labels`` give.  Without a ranker every score is 0.5.
+    """
+    if ranker is None:
+        return documents.select("doc_id", F.lit(0.5).alias("score"))
+    ranked = write_parquet(rank_documents(documents, ranker), job_dir(documents.sparkSession, "quality"))
+    return ranked.select("doc_id", (1 / (1 + F.exp(rank_threshold(ranked, labels) - F.col("rank")))).alias("score"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a third is held out of training."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = in_fold("doc_id", 3, 1)
-    ranker = train_quality_ranker(documents, read_table(spark, folder, "labels").where(~held_out))
-    return score_quality(documents, ranker).select(
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return score_quality(documents, labels, train_quality_ranker(documents, labels)).select(
         "doc_id", held_out.alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
