@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from apsis.operators.messages import inspect_messages, valid_messages, with_stable_id
 from apsis.plans.feed import PUBLISHED, _publishable, _responses, flat_objects_with_text
-from apsis.schemas import RECORD_COLUMNS, RECORD_FIELDS
+from apsis.schemas import RECORD_FIELDS
 from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
-from apsis.sinks.store import KeyedStore, upsert_to_cassandra
+from apsis.sinks.store import RecordStore, latest_per_id, upsert, upsert_to_cassandra
 from apsis.sinks.topic import encode_json, producer_message, publish_to_kafka, write_topic
 from apsis.sources.tables import read_for_parsing
 
@@ -65,26 +65,27 @@ def publish_to_message_broker(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_records(records: DataFrame, out: str, keyspace: str | None = None,
-                   table: str = "neo_records", order=None) -> DataFrame | None:
-    """Write records keyed by their stable id; repeats overwrite."""
+                   table: str = "neo_records") -> DataFrame:
+    """Upsert records, one per id, into the Cassandra table or else the record table at ``out``.
+
+    Returns the rows of the record table, or those sent to Cassandra.
+    """
     if keyspace:
-        upsert_to_cassandra(records.select(*RECORD_COLUMNS), keyspace, table)
-        return None
-    store = KeyedStore(out, records.sparkSession)
-    store.upsert(records, order=order)
+        upsert_to_cassandra(records, keyspace, table)
+        return records
+    store = RecordStore(out, records.sparkSession).ensure()
+    store.replace(upsert(store.read(), records))
     return store.read()
 
 
 def upsert_to_keyed_store(spark: SparkSession, base: str) -> DataFrame:
     """Conform every valid topic message and upsert it under its stable id.
 
-    Of several messages for one approach, the latest published (timestamp,
-    then partition, then offset) is what the store keeps.
+    Of several messages for one approach, only the latest published (timestamp,
+    then partition, then offset) is sent.
     """
     inspected = inspect_messages(read_for_parsing(spark, base, "neo_messages"))
     records = with_stable_id(valid_messages(inspected, "timestamp", *RECORD_FIELDS))
-    order = F.struct("timestamp", "partition", "offset")
-    keyspace = _setting(spark, "apsis.cassandra.keyspace")
-    stored = upsert_records(records, job_dir(spark, "keyed-store"), keyspace,
-                            _setting(spark, "apsis.cassandra.table", "neo_records"), order)
-    return stored if stored is not None else records.select(*RECORD_COLUMNS)
+    return upsert_records(latest_per_id(records, "timestamp", "partition", "offset"), job_dir(spark, "keyed-records"),
+                          _setting(spark, "apsis.cassandra.keyspace"),
+                          _setting(spark, "apsis.cassandra.table", "neo_records"))

@@ -7,9 +7,10 @@ the shuffle carries small fields, never whole response bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
+from collections.abc import Callable
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from apsis.functions.ids import stable_id
 from apsis.functions.json_values import string_at
@@ -21,6 +22,7 @@ from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
 from apsis.sinks.store import RecordStore
 from apsis.sinks.topic import encode_json, producer_message, write_topic
+from apsis.sources.feed_fetch import HttpFeed, fetch_windows, landed_windows
 from apsis.sources.tables import read_for_parsing, read_table
 
 FLAT_OBJECT = ["response_id", "date", "position", "name", "diameter_min", "diameter_max",
@@ -288,18 +290,16 @@ def feed_catalog_diameter_check(spark: SparkSession, base: str,
         "catalog_diameter_max", rel.alias("rel_diff"))
 
 
-def land_feed_windows(runs: DataFrame, transport, out: str) -> DataFrame:
-    """Fetch every valid run's window in parallel, land it, and report its status.
+def land_feed_windows(runs: DataFrame, fetch: Callable[[DataFrame, str], DataFrame], out: str) -> DataFrame:
+    """Fetch every valid run's window, land it, and report its status.
 
-    Responses land at ``out``/responses (the ``feed_responses`` layout);
-    the result has one row per fetch with its status and counts, plus one
-    ``invalid_window`` row per run whose lookback is negative, so no run
-    disappears silently.
+    ``fetch`` takes the windows and the folder to land their responses in
+    (``out``/responses, the ``feed_responses`` layout).  The result has one row
+    per fetch with its status and counts, plus one ``invalid_window`` row per run
+    whose lookback is negative, so no run disappears silently.
     """
-    from apsis.sources.feed_fetch import fetch_windows
-
     bounds = window_bounds(runs)
-    landed = fetch_windows(bounds.where("valid"), transport, f"{out}/responses")
+    landed = fetch(bounds.where("valid"), f"{out}/responses")
     invalid = bounds.where(~F.col("valid")).select(
         F.lit(None).cast("bigint").alias("response_id"), "run_id",
         F.date_format("window_start", "yyyy-MM-dd").alias("window_start"),
@@ -307,3 +307,19 @@ def land_feed_windows(runs: DataFrame, transport, out: str) -> DataFrame:
         F.lit("invalid_window").alias("status"), F.lit(0).alias("date_count"),
         F.lit(0).cast("bigint").alias("object_count"))
     return fetch_status(landed).unionByName(invalid)
+
+
+def fetch_feed_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Every run's window with its response and status.
+
+    Windows are fetched from the feed whose address ``apsis.feed.url`` holds, with
+    the key in the environment variable ``APSIS_FEED_KEY``.  Without an address,
+    the latest landed response of each window answers.
+    """
+    url = spark.conf.get("apsis.feed.url", None)
+    if url:
+        feed = HttpFeed(url, os.environ.get("APSIS_FEED_KEY"))
+        fetch = lambda windows, out: fetch_windows(windows, feed, out)
+    else:
+        fetch = lambda windows, out: landed_windows(windows, read_table(spark, base, "feed_responses"), out)
+    return land_feed_windows(read_table(spark, base, "run_requests"), fetch, job_dir(spark, "fetch"))

@@ -3,13 +3,13 @@
 from apsis.plans.approaches_sql import CURRENT
 from apsis.plans.feed_sql import ALL_APPROACHES_SQL, FEED_OBJECTS, STORED_FORM
 
-_BOTH = """SELECT DISTINCT response_id, run_id, fetched_at, http_status, body, 1 AS attempt, 0 AS source
+BOTH_KINDS_OF_FETCHES = """SELECT DISTINCT response_id, run_id, fetched_at, http_status, body, 1 AS attempt, 0 AS source
         FROM feed_responses
         UNION ALL SELECT DISTINCT -1 - retry_id, run_id, fetched_at, http_status, body, attempt, 1 FROM feed_retries"""
-_FIRST_ONLY = "SELECT DISTINCT * FROM feed_responses"
+FIRST_FETCHES = "SELECT DISTINCT * FROM feed_responses"
 
 # First successful attempt, number of attempts and waiting time of every run.
-WAITING_TIMES_SQL = FEED_OBJECTS.replace(_FIRST_ONLY, _BOTH) + """
+WAITING_TIMES_SQL = FEED_OBJECTS.replace(FIRST_FETCHES, BOTH_KINDS_OF_FETCHES) + """
 , per_run AS (
   SELECT run_id, max(attempt) AS attempts, count(*) FILTER (WHERE status <> 'ok') AS failed,
          min(attempt) FILTER (WHERE status = 'ok') AS success
@@ -24,7 +24,7 @@ LEFT JOIN done d ON d.run_id = q.run_id AND d.attempt = p.success
 """
 
 # Records of every requested run, from its first successful attempt.
-RECORDS_OF_RUNS_SQL = FEED_OBJECTS.replace(_FIRST_ONLY, _BOTH) + """
+RECORDS_OF_RUNS_SQL = FEED_OBJECTS.replace(FIRST_FETCHES, BOTH_KINDS_OF_FETCHES) + """
 , used AS (
   SELECT response_id FROM s WHERE status = 'ok' AND run_id IN (SELECT run_id FROM run_requests)
   QUALIFY row_number() OVER (PARTITION BY run_id
@@ -35,7 +35,7 @@ WHERE is_valid AND response_id IN (SELECT response_id FROM used)
 """
 
 # Every approach of every object, with the figures fetched last.
-APPROACH_CALENDAR_SQL = "WITH every AS (" + ALL_APPROACHES_SQL.replace(_FIRST_ONLY, _BOTH) + """),
+APPROACH_CALENDAR_SQL = "WITH every AS (" + ALL_APPROACHES_SQL.replace(FIRST_FETCHES, BOTH_KINDS_OF_FETCHES) + """),
 seen AS (
   SELECT e.*, f.fetched_at, CAST(close_approach_date AS DATE) AS day
   FROM every e JOIN (SELECT response_id, fetched_at FROM feed_responses
@@ -74,3 +74,18 @@ SELECT name, date, close_approach_date, prev_date, prev_cad AS prev_close_approa
        CAST(relative_velocity AS DOUBLE) - CAST(prev_velocity AS DOUBLE) AS velocity_change_kps
 FROM pairs WHERE prev_date IS NOT NULL
 """
+
+# Objects listed under a date, but not by the latest fetch that covers it.
+WITHDRAWN_OBJECTS_SQL = FEED_OBJECTS.replace(FIRST_FETCHES, BOTH_KINDS_OF_FETCHES) + """
+, covering AS (SELECT DISTINCT e.date, s.fetched_at FROM entries e JOIN s USING (response_id)),
+last_seen AS (
+  SELECT date, object_id, min(fetched_at) AS first_listed, max(fetched_at) AS last_listed
+  FROM objs WHERE object_id IS NOT NULL GROUP BY date, object_id)
+SELECT date, object_id,
+       (SELECT max(o.name) FROM objs o
+        WHERE o.date = l.date AND o.object_id = l.object_id AND o.fetched_at = l.last_listed) AS name,
+       first_listed, last_listed,
+       (SELECT min(c.fetched_at) FROM covering c WHERE c.date = l.date AND c.fetched_at > l.last_listed) AS dropped_at
+FROM last_seen l
+WHERE EXISTS (FROM covering c WHERE c.date = l.date AND c.fetched_at > l.last_listed)
+"""

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from apsis.operators.components import connected_components
 from apsis.operators.feed import feed_objects
+from apsis.plans.approaches import current_approaches
+from apsis.session import job_dir
+from apsis.sinks.files import write_parquet
 from apsis.sources.tables import read_for_parsing, read_table
 
 
@@ -63,3 +66,34 @@ def object_identity_resolution(spark: SparkSession, base: str) -> DataFrame:
         F.col("object_id").alias("id_text"), "name")
     links = catalog.select("id_text", "name").unionByName(fetched).distinct()
     return identity_groups(links, catalog.select("id_text", "neo_id"))
+
+
+def describe_objects(groups: DataFrame, catalog: DataFrame, approaches: DataFrame) -> DataFrame:
+    """One row per object key of ``groups`` (name, object_key): its names, catalog entry and approaches.
+
+    Passes are counted per (object, date, close-approach date), so those listed under
+    several names of an object count once, and a busy object is spread over its dates.
+    """
+    named = groups.where(F.col("object_key").isNotNull()).select("name", "object_key")
+    passes = (approaches.join(named, "name").groupBy("object_key", "date", "close_approach_date")
+              .agg(F.min("miss_distance").alias("miss_km"), F.max("is_potentially_hazardous").alias("hazardous"))
+              .groupBy("object_key")
+              .agg(F.count("*").alias("approaches"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                   F.min("miss_km").cast("double").alias("min_miss_km"), F.max("hazardous").alias("seen_hazardous")))
+    known = named.join(catalog.select("name", "neo_id", "is_potentially_hazardous"), "name", "left")
+    objects = known.groupBy("object_key").agg(
+        F.array_sort(F.collect_set("name")).alias("names"),
+        F.min(F.when(F.col("neo_id") == F.col("object_key"), F.col("name"))).alias("catalog_name"),
+        F.max("is_potentially_hazardous").alias("listed_hazardous"))
+    return objects.join(passes, "object_key", "left").select(
+        "object_key", F.coalesce("catalog_name", F.get("names", F.lit(0))).alias("name"), "names",
+        F.coalesce("approaches", F.lit(0)).cast("bigint").alias("approaches"), "first_date", "last_date", "min_miss_km",
+        (F.coalesce("seen_hazardous", F.lit(False)) | F.coalesce("listed_hazardous", F.lit(False))).alias("hazardous"))
+
+
+def object_master(spark: SparkSession, base: str) -> DataFrame:
+    """The object table: every real object once, whatever names it goes by."""
+    out = job_dir(spark, "objects")
+    groups = write_parquet(object_identity_resolution(spark, base), f"{out}/groups")
+    return write_parquet(describe_objects(groups, read_table(spark, base, "neo_catalog"),
+                                          current_approaches(spark, base)), f"{out}/objects")

@@ -5,6 +5,7 @@ from every node (a recursive closure), which is only practical on small
 tables but shares nothing with the Spark method.
 """
 
+from apsis.plans.approaches_sql import LATEST_PER_APPROACH_SQL
 from apsis.plans.feed_sql import _CHECKED_RESPONSES
 
 # One row per name: smallest catalog id of its group (else smallest numeric id text) and group size.
@@ -35,3 +36,21 @@ groups AS (
 SELECT substr(c.node, 3) AS name, coalesce(g.catalog_key, g.id_key) AS object_key, g.names_in_group
 FROM comp c JOIN groups g USING (component) WHERE c.node LIKE 'n:%'
 """
+
+# One row per object key: all names, and the approaches under any of them.
+OBJECTS_WITH_APPROACHES_SQL = "WITH resolved AS (" + NAME_GROUPS_SQL + """),
+latest AS (""" + LATEST_PER_APPROACH_SQL + """),
+named AS (SELECT name, object_key FROM resolved WHERE object_key IS NOT NULL),
+passes AS (SELECT n.object_key, l.* FROM latest l JOIN named n USING (name)),
+listed AS (SELECT n.object_key, c.* FROM neo_catalog c JOIN named n USING (name))
+SELECT object_key,
+       coalesce((SELECT min(name) FROM listed l WHERE l.object_key = n.object_key AND l.neo_id = n.object_key), min(name)),
+       list(name ORDER BY name),
+       (SELECT count(DISTINCT (date, close_approach_date)) FROM passes p WHERE p.object_key = n.object_key),
+       (SELECT min(date) FROM passes p WHERE p.object_key = n.object_key),
+       (SELECT max(date) FROM passes p WHERE p.object_key = n.object_key),
+       (SELECT CAST(min(miss_distance) AS DOUBLE) FROM passes p WHERE p.object_key = n.object_key),
+       EXISTS (FROM passes p WHERE p.object_key = n.object_key AND is_potentially_hazardous)
+       OR EXISTS (FROM listed l WHERE l.object_key = n.object_key AND is_potentially_hazardous)
+FROM named n GROUP BY object_key
+"""

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from apsis.schemas import RECORD_TABLE
+from apsis.schemas import RECORD_COLUMNS, RECORD_TABLE
 
 
 class RecordStore:
@@ -75,7 +75,7 @@ class RecordStore:
          .write.mode("errorifexists").partitionBy("_batch").parquet(self._version_path(nxt)))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path()).select(*self.schema.fieldNames())
+        return self.spark.read.schema(self.schema).parquet(self.current_path()).select(*self.schema.fieldNames())
 
 
 def ensure_catalog_table(spark: SparkSession, database: str, table: str, location: str) -> None:
@@ -103,55 +103,13 @@ def upsert_to_cassandra(records: DataFrame, keyspace: str, table: str, **extra:
      .options(**cassandra_writer_options(keyspace, table, **extra)).save())
 
 
-class KeyedStore:
-    """Parquet twin of an external keyed store: one row per ``id``.
+def latest_per_id(records: DataFrame, *order: str) -> DataFrame:
+    """One record per ``id``: of repeats, the one that comes last by the ``order`` columns."""
+    values = [c for c in RECORD_COLUMNS if c != "id"]
+    return (records.groupBy("id").agg(F.max_by(F.struct(*values), F.struct(*order)).alias("latest"))
+            .select("id", *[F.col("latest")[c].alias(c) for c in values]))
 
-    Rows live in ``<root>/bucket=<k>/`` by a hash of the id.  An upsert
-    rewrites only the buckets its ids fall in: it keeps the stored rows of
-    those buckets whose id is not incoming, adds the incoming rows, cuts the
-    lineage with a reliable checkpoint and overwrites those buckets with
-    dynamic partition overwrite.  Writing the same rows again changes
-    nothing, so repeats are overwrites, as in a keyed store.
-    """
 
-    def __init__(self, root: str, spark: SparkSession | None = None, buckets: int = 64,
-                 schema=RECORD_TABLE):
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.schema = schema
-        self._spark = spark
-
-    @property
-    def spark(self) -> SparkSession:
-        return self._spark or SparkSession.getActiveSession()
-
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
-
-    def upsert(self, rows: DataFrame, order=None) -> None:
-        """Write ``rows`` keyed by id; of repeats within ``rows`` the greatest ``order`` wins."""
-        columns = self.schema.fieldNames()
-        values = [c for c in columns if c != "id"]
-        order = order if order is not None else F.struct(*values)
-        incoming = (rows.groupBy("id").agg(F.max_by(F.struct(*values), order).alias("_row"))
-                    .select("id", *[F.col("_row." + c).alias(c) for c in values])
-                    .withColumn("bucket", self._bucket()))
-        if self._exists():
-            stored = self.spark.read.parquet(self.root)
-            touched = incoming.select("bucket").distinct()
-            kept = (stored.join(touched, "bucket", "left_semi")
-                    .join(incoming.select("id"), "id", "left_anti"))
-            merged = kept.select(*columns, "bucket").unionByName(incoming.select(*columns, "bucket"))
-        else:
-            merged = incoming.select(*columns, "bucket")
-        (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.root))
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root).select(*self.schema.fieldNames())
+def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``stored`` with the rows of ``incoming`` added, or put in place of those with the same id."""
+    return stored.join(incoming.select("id"), "id", "left_anti").unionByName(incoming)

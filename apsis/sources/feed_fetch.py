@@ -3,10 +3,10 @@
 Each run's window is one request.  The windows DataFrame is spread over
 tasks and every task fetches its own windows through a *transport*, a small
 picklable callable ``(window_start, window_end) -> (http_status, body)``.
-``HttpFeed`` talks to the remote feed; ``FolderFeed`` answers from a folder
-of previously landed responses (a file twin of the feed, for replays and
-tests).  A transport returns ``(None, None)`` when the request itself fails,
-so a failed window becomes a visible row instead of an exception.
+``HttpFeed`` talks to the remote feed.  A transport returns ``(None, None)``
+when the request itself fails, so a failed window becomes a visible row
+instead of an exception.  ``landed_windows`` answers from responses that
+have landed before, without a request.
 
 Responses are written once and read back, so later steps never fetch a
 window twice when Spark recomputes a partition.
@@ -15,7 +15,6 @@ window twice when Spark recomputes a partition.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -24,6 +23,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from apsis.sinks.files import write_parquet
+
 Transport = Callable[[str, str], tuple]
 
 LANDED = ("run_id long, window_start string, window_end string, fetched_at timestamp, "
@@ -62,56 +63,6 @@ class HttpFeed:
             return None, None
 
 
-def window_folder_name(start: str, end: str) -> str:
-    return f"window={start}_{end}"
-
-
-class FolderFeed:
-    """Answer each window from ``<folder>/window=<start>_<end>/status=<n>/``.
-
-    The folder holds one text file per landed response (see
-    ``land_for_replay``); a window with no folder answers 404.  The folder
-    must be on a file system every executor mounts.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-
-    def __call__(self, start: str, end: str) -> tuple:
-        window = os.path.join(self.folder, window_folder_name(start, end))
-        if not os.path.isdir(window):
-            return 404, None
-        for entry in sorted(os.listdir(window)):
-            if not entry.startswith("status="):
-                continue
-            status_text = entry.split("=", 1)[1]
-            status = None if status_text == "__HIVE_DEFAULT_PARTITION__" else int(status_text)
-            part_dir = os.path.join(window, entry)
-            for name in sorted(os.listdir(part_dir)):
-                if name.startswith("part-"):
-                    with open(os.path.join(part_dir, name), encoding="utf-8") as fh:
-                        text = fh.read()
-                    body = text[:-1] if text.endswith("\n") else text
-                    return status, body
-        return 404, None
-
-
-def land_for_replay(responses: DataFrame, folder: str) -> str:
-    """Write landed responses as a ``FolderFeed`` folder: one file per window.
-
-    Of several responses for the same window the latest fetch is kept.
-    """
-    from pyspark.sql import Window
-
-    latest = Window.partitionBy("window_start", "window_end").orderBy(F.col("fetched_at").desc())
-    one = (responses.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
-           .select(F.concat_ws("_", "window_start", "window_end").alias("window"),
-                   F.col("http_status").alias("status"),
-                   F.coalesce("body", F.lit("")).alias("value")))
-    one.write.mode("errorifexists").partitionBy("window", "status").text(folder)
-    return folder
-
-
 def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,6 +78,25 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
     return fetch
 
 
+def _requests(windows: DataFrame) -> DataFrame:
+    return windows.select("run_id", F.date_format("window_start", "yyyy-MM-dd").alias("window_start"),
+                          F.date_format("window_end", "yyyy-MM-dd").alias("window_end"))
+
+
+def landed_windows(windows: DataFrame, responses: DataFrame, out: str) -> DataFrame:
+    """Give every (run_id, window_start, window_end) row the latest landed response for its window.
+
+    A window without one counts as a request that failed.  Lands and returns the
+    same columns as ``fetch_windows``; bodies are joined once, after the choice.
+    """
+    bounds = ["window_start", "window_end"]
+    latest = responses.groupBy(*bounds).agg(
+        F.max(F.struct("fetched_at", "response_id")).alias("_latest")).select(*bounds, "_latest.response_id")
+    bodies = responses.select("response_id", "fetched_at", "http_status", "body").dropDuplicates(["response_id"])
+    answered = _requests(windows).join(latest, bounds, "left").join(bodies, "response_id", "left")
+    return write_parquet(answered.select("response_id", "run_id", *bounds, "fetched_at", "http_status", "body"), out)
+
+
 def fetch_windows(windows: DataFrame, transport: Transport, out: str,
                   windows_per_task: int = 4) -> DataFrame:
     """Fetch every (run_id, window_start, window_end) row and land it at ``out``.
@@ -136,8 +106,7 @@ def fetch_windows(windows: DataFrame, transport: Transport, out: str,
     Returns the landed responses with a ``response_id`` (a hash of run,
     window and fetch time), read back from ``out``.
     """
-    requests = windows.select("run_id", F.date_format("window_start", "yyyy-MM-dd").alias("window_start"),
-                              F.date_format("window_end", "yyyy-MM-dd").alias("window_end"))
+    requests = _requests(windows)
     tasks = max(1, -(-requests.count() // windows_per_task))
     landed = (requests.repartition(tasks)
               .mapInPandas(_fetch_partition(transport), LANDED)

@@ -55,6 +55,8 @@ def _norm(value):
         return round(value, 6) if abs(value) < 1e6 else float(f"{value:.9g}")
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if isinstance(value, list):
+        return tuple(value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     return value

@@ -11,12 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from apsis.operators.components import connected_components
-from apsis.plans import approaches, connectors, identity, identity_sql, models, offsets, offsets_sql
+from apsis.plans import approaches, connectors, feed, identity, identity_sql, models, offsets, offsets_sql
 from apsis.plans.feed import land_feed_windows
 from apsis.plans.identity import identity_groups
-from apsis.schemas import RECORD_COLUMNS
-from apsis.sinks.store import KeyedStore
-from apsis.sources.feed_fetch import FolderFeed, HttpFeed, land_for_replay
+from apsis.schemas import RECORD_COLUMNS, RECORD_TABLE
+from apsis.sources.feed_fetch import HttpFeed, fetch_windows
 from apsis.streaming import replay
 from tests.conftest import assert_same_rows, rows_of
 
@@ -26,6 +25,7 @@ from tests.conftest import assert_same_rows, rows_of
     (offsets.commit_log_consistency, offsets_sql.COMMIT_LOG_CHECK_SQL),
     (replay.paced_topic_replay, offsets_sql.REPLAYED_MESSAGES_SQL),
     (identity.object_identity_resolution, identity_sql.NAME_GROUPS_SQL),
+    (identity.object_master, identity_sql.OBJECTS_WITH_APPROACHES_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_reference_sql(spark, base, duck, job, sql):
     assert_same_rows(job(spark, base), duck, sql)
@@ -87,19 +87,27 @@ def test_identity_groups_follow_rename_chains(spark):
                    "E": (5, 2), "F": (5, 2)}
 
 
-def test_keyed_store_repeats_are_overwrites(spark):
+def test_groups_with_one_key_are_one_object(spark):
+    """Made-up groups: A and B share key 7, as does C of another group; D has no key."""
+    groups = spark.createDataFrame([("A", 7), ("B", 7), ("C", 7), ("D", None), ("E", 9)], "name string, object_key long")
+    catalog = spark.createDataFrame([("B", 7, False), ("A", 70, False), ("E", 90, True)],
+                                    "name string, neo_id long, is_potentially_hazardous boolean")
+    passes = spark.createDataFrame([("A", "d1", 5.0, False), ("C", "d1", 3.0, True), ("C", "d2", 9.0, False),
+                                    ("D", "d1", 1.0, True)],
+                                   "name string, date string, miss_distance float, is_potentially_hazardous boolean")
+    got = identity.describe_objects(groups, catalog, passes.withColumn("close_approach_date", F.col("date")))
+    assert {tuple(r) for r in got.withColumn("names", F.concat_ws(",", "names")).collect()} == {
+        (7, "B", "A,B,C", 2, "d1", "d2", 3.0, True), (9, "E", "E", 0, None, None, None, True)}
+
+
+def test_repeated_upserts_are_overwrites(spark):
     root = tempfile.mkdtemp(prefix="keyed-", dir="/tmp") + "/store"
-    store = KeyedStore(root, spark, buckets=4)
     row = ("k1", "2024-01-01", "n", 0.1, 0.2, True, "2024-01-01", 1.0, 2.0)
-    schema = ", ".join(f"{c} {t}" for c, t in zip(RECORD_COLUMNS, [
-        "string", "string", "string", "float", "float", "boolean", "string", "float", "float"]))
-    df = spark.createDataFrame([row, ("k2",) + row[1:]], schema)
-    store.upsert(df)
-    store.upsert(df)
-    assert store.read().count() == 2
-    newer = spark.createDataFrame([("k1",) + row[1:7] + (5.0, 2.0)], schema)
-    store.upsert(newer)
-    got = {r["id"]: r["relative_velocity"] for r in store.read().collect()}
+    both = spark.createDataFrame([row, ("k2",) + row[1:]], RECORD_TABLE)
+    assert connectors.upsert_records(both, root).count() == 2
+    assert connectors.upsert_records(both, root).count() == 2
+    newer = spark.createDataFrame([("k1",) + row[1:7] + (5.0, 2.0)], RECORD_TABLE)
+    got = {r["id"]: r["relative_velocity"] for r in connectors.upsert_records(newer, root).collect()}
     assert got == {"k1": 5.0, "k2": 1.0}
 
 
@@ -109,18 +117,27 @@ def test_upsert_to_keyed_store_keeps_latest_per_approach(spark, base):
     assert got == want
 
 
-def test_fetch_reports_failed_and_invalid_windows(spark, base):
-    responses = spark.read.parquet(f"{base}/feed_responses.parquet")
-    folder = land_for_replay(responses, tempfile.mkdtemp(dir="/tmp") + "/feed")
+def test_landed_responses_answer_for_every_run(spark, base):
+    report = feed.fetch_feed_windows(spark, base)
     runs = spark.read.parquet(f"{base}/run_requests.parquet")
-    out = tempfile.mkdtemp(dir="/tmp") + "/fetch"
-    report = land_feed_windows(runs, FolderFeed(folder), out)
     assert report.count() == runs.count()
-    ok = {(r["window_start"], r["window_end"]): r["object_count"]
-          for r in report.where("status = 'ok'").collect()}
-    landed = {(r["window_start"], r["window_end"])
-              for r in responses.where("http_status = 200").collect()}
-    assert set(ok) <= landed and ok
+    status = feed.feed_fetch_status(spark, base).select("response_id", F.col("status").alias("landed_as"))
+    answered = report.where("response_id IS NOT NULL").join(status, "response_id")
+    assert answered.count() > 0 and answered.where("status != landed_as").isEmpty()
+    assert {r.status for r in report.where("response_id IS NULL").distinct().collect()} <= {"failed", "invalid_window"}
+
+
+def test_windows_are_fetched_in_parallel_and_bad_answers_are_reported(spark):
+    """Made-up feed: one window answers, one has an error, one request fails."""
+    answers = {"2024-01-01": (200, '{"near_earth_objects": {"2024-01-08": [{}, {}]}}'), "2024-02-01": (503, "busy")}
+    runs = spark.createDataFrame([(1, "2024-01-08", 7), (2, "2024-02-08", 7), (3, "2024-03-08", 7), (4, "2024-04-08", -1)],
+                                 "run_id long, day string, lookback_days int").select(
+        "run_id", F.to_timestamp("day").alias("logical_date"), "lookback_days")
+    out = tempfile.mkdtemp(dir="/tmp") + "/fetch"
+    report = land_feed_windows(runs, lambda windows, place: fetch_windows(
+        windows, lambda start, end: answers.get(start, (None, None)), place), out)
+    assert {r.run_id: (r.status, r.object_count) for r in report.collect()} == {
+        1: ("ok", 2), 2: ("failed", 0), 3: ("failed", 0), 4: ("invalid_window", 0)}
 
 
 def test_http_feed_failure_is_a_row_and_hides_the_key(spark):
@@ -128,12 +145,12 @@ def test_http_feed_failure_is_a_row_and_hides_the_key(spark):
     runs = spark.createDataFrame([(1, "2024-01-08 10:00:00", None)],
                                  "run_id long, logical_date string, lookback_days int").select(
         "run_id", F.to_timestamp("logical_date").alias("logical_date"), "lookback_days")
-    feed = HttpFeed("http://127.0.0.1:9/feed", api_key=secret, timeout_s=2)
+    remote = HttpFeed("http://127.0.0.1:9/feed", api_key=secret, timeout_s=2)
     out = tempfile.mkdtemp(dir="/tmp") + "/fetch"
-    report = land_feed_windows(runs, feed, out)
+    report = land_feed_windows(runs, lambda windows, place: fetch_windows(windows, remote, place), out)
     assert [r["status"] for r in report.collect()] == ["failed"]
     landed = spark.read.parquet(f"{out}/responses").collect()
-    assert secret not in repr(landed) and secret not in repr(feed)
+    assert secret not in repr(landed) and secret not in repr(remote)
 
 
 def test_failed_send_fails_the_job(spark):

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from apsis.plans import backfill, calendar, drift, fetches, fetches_sql
+from apsis.plans import backfill, calendar, completeness, completeness_sql, drift, fetches, fetches_sql
 from apsis.plans.compaction import compact_records, record_store_compaction
 from apsis.plans.fetches import landed_fetches
 from apsis.schemas import RECORD_TABLE
@@ -25,6 +25,8 @@ def _folder() -> str:
     (backfill.backfill_runs_to_records, fetches_sql.RECORDS_OF_RUNS_SQL),
     (calendar.approach_calendar, fetches_sql.APPROACH_CALENDAR_SQL),
     (calendar.upcoming_risk_watchlist, fetches_sql.COMING_PASSES_SQL),
+    (fetches.withdrawn_approaches, fetches_sql.WITHDRAWN_OBJECTS_SQL),
+    (completeness.ingest_completeness_by_date, completeness_sql.STAGE_COUNTS_BY_DATE_SQL),
     (drift.object_orbit_drift, fetches_sql.SUCCESSIVE_CHANGES_SQL),
     (record_store_compaction, "SELECT * FROM neo_records"),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
@@ -70,6 +72,25 @@ def test_calendar_does_not_depend_on_order_or_repeats(spark):
     assert rows_of(parts) == rows_of(calendar.add_fetches(landed, _folder()))
 
 
+def test_listings_are_withdrawn_only_by_fetches_of_their_date(spark):
+    """Made-up fetches at times 1 to 4: object a is dropped for good, b comes back, c's date is not fetched again."""
+    listed = [("d1", 1, "a", "old"), ("d1", 2, "a", None), ("d1", 2, "a", "A"), ("d1", 1, "b", "B"), ("d1", 4, "b", "B"),
+              ("d1", 3, None, None), ("d2", 1, "c", "C"), ("d3", 2, "e", None), ("d3", 4, None, None)]
+    rows = spark.createDataFrame(listed * 2, "date string, s long, object_id string, name string").select(
+        "date", F.timestamp_seconds("s").alias("fetched_at"), "object_id", "name")
+    got = {tuple(r) for r in fetches.dropped_listings(rows).select(
+        "date", "object_id", "name", *[F.unix_seconds(c) for c in ("first_listed", "last_listed", "dropped_at")]).collect()}
+    assert got == {("d1", "a", "A", 1, 2, 3), ("d3", "e", None, 2, 2, 4)}
+
+
+def test_stages_merge_whatever_is_repeated(spark):
+    """Made-up keys: k1 is seen at all stages, k2 is not published, k3 is consumed but not stored."""
+    seen = [("k1", 1), ("k1", 6), ("k1", 8), ("k2", 1), ("k3", 2), ("k3", 6), ("k4", 8)]
+    keys = spark.createDataFrame([("d", name, "c", bits) for name, bits in seen * 3],
+                                 "date string, name string, close_approach_date string, stages int")
+    assert tuple(completeness.counts_by_date(completeness.stages_reached(keys)).first()) == ("d", 2, 2, 2, 2, 1, 1)
+
+
 def test_compaction_keeps_odd_dates_apart_and_sizes_files(spark):
     """Made-up records: texts that are no date, null and empty come back as they were."""
     texts = [None, "", " ", "2024-02-30", "2024-01-02", "2024-01-02 ", "a/b=c%", "__HIVE_DEFAULT_PARTITION__"]
