@@ -5,8 +5,12 @@ at least the threshold.  If they do, their shortest sufficient prefixes share
 a shingle under any global order, so a candidate pair must do so under two
 orders, and agree in length and bitmap, before its sets are compared.  Both
 orders put rare shingles first, by counts over all documents.  Of most documents
-only the prefix is kept: whole sets are taken from the texts once more, for the
-documents in a candidate pair alone.
+only the prefix and the bitmap are kept: whole sets are taken from the texts once
+more, for the documents of pairs whose bitmaps agree.
+
+Tables that grow with the documents are joined by sorting both sides.  Their
+estimated sizes leave out what an explode adds, so Spark could otherwise send a
+large one through the driver.
 
 Groups of near copies are never expanded into all pairs.  The first round
 links each prefix shingle's documents to a few leaders.  The second compares
@@ -104,6 +108,19 @@ def _portions(texts: pd.Series) -> Iterator[pd.Series]:
     yield from (some for _, some in texts.groupby(texts.str.len().fillna(0).cumsum() // PORTION))
 
 
+def _array_of(rows: DataFrame, size: int) -> np.ndarray:
+    """An array with the numbers of (place, number) ``rows``, which reach the driver as packed bytes."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places, numbers = (batch[c].to_numpy(np.int64).tobytes() for c in batch.columns)
+            yield pd.DataFrame({"places": [places], "numbers": [numbers]})
+
+    found = np.zeros(size, np.int64)
+    for places, numbers in rows.mapInPandas(pack, "places binary, numbers binary").collect():
+        found[np.frombuffer(places, np.int64)] = np.frombuffer(numbers, np.int64)
+    return found
+
+
 def slot_counts(documents: DataFrame, width: int) -> np.ndarray:
     """Shingle counts over all documents, in SLOTS hash slots: a fixed 2 MB at any size.
 
@@ -124,21 +141,16 @@ def slot_counts(documents: DataFrame, width: int) -> np.ndarray:
 
     # Every task sends a row per slot, so a few splits are counted in one task.
     tasks = max(documents.sparkSession.sparkContext.defaultParallelism, documents.rdd.getNumPartitions() // 8)
-    rows = (documents.select("text").coalesce(tasks).mapInPandas(count, "slot int, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    total = np.zeros(SLOTS, np.int64)
-    total[rows.slot.to_numpy(np.int64)] = rows.n
-    return total
+    rows = documents.select("text").coalesce(tasks).mapInPandas(count, "slot int, n long")
+    return _array_of(rows.groupBy("slot").agg(F.sum("n").alias("n")), SLOTS)
 
 
 def wanted_slots(nodes: DataFrame) -> np.ndarray:
     """One bit for each of FILTER_BITS hash slots that a ``source`` of ``nodes`` falls in: a fixed 2 MB."""
     slot = F.pmod(F.xxhash64("source"), F.lit(FILTER_BITS))
     words = nodes.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(pmod(xxhash64(source), 64) AS INT))")).alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[words.word.to_numpy(np.int64)] = words.bits
-    return bits
+        F.bit_or(F.expr("shiftleft(1L, CAST(pmod(xxhash64(source), 64) AS INT))")).alias("bits"))
+    return _array_of(words, FILTER_BITS // 64)
 
 
 def _places(counts: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -150,12 +162,21 @@ def _tokens(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _bitmap(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit: two sets differ in at least as many shingles as bits."""
+    bits = np.bincount((found >> np.uint64(20)).astype(np.int64) % (64 * BITMAP_LONGS), minlength=64 * BITMAP_LONGS)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def _prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
 def signatures(documents: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
-    """(source, doc_id, n, set_key, prefix): 32-bit shingle hashes that come first in the first order."""
+    """(source, doc_id, n, set_key, prefix, bitmap).
+
+    ``prefix`` has the 32-bit hashes of the shingles that come first in the first order.
+    """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
@@ -163,17 +184,17 @@ def signatures(documents: DataFrame, counts: Broadcast, width: int, percent: int
             for found in (found for some in _portions(batch.text) for found in shingle_sets(some, width, hashes)):
                 order = np.argsort(_places(counts.value, found), kind="stable")
                 signed.append((len(found), xxhash.xxh3_128_digest(found.tobytes()),
-                               _tokens(found[order[:_prefix_length(len(found), percent)]])))
+                               _tokens(found[order[:_prefix_length(len(found), percent)]]), _bitmap(found)))
             yield batch[["file", "row", "doc_id"]].astype({"doc_id": "Int64"}).join(
-                pd.DataFrame(signed, batch.index, ["n", "set_key", "prefix"]))
+                pd.DataFrame(signed, batch.index, ["n", "set_key", "prefix", "bitmap"]))
 
     return documents.select("source.*", "doc_id", "text").mapInPandas(
-        sign, "file long, row long, doc_id long, n long, set_key binary, prefix array<int>").select(
-        F.struct("file", "row").alias("source"), "doc_id", "n", "set_key", "prefix")
+        sign, "file long, row long, doc_id long, n long, set_key binary, prefix array<int>, bitmap array<long>").select(
+        F.struct("file", "row").alias("source"), "doc_id", "n", "set_key", "prefix", "bitmap")
 
 
 def whole_sets(documents: DataFrame, nodes: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
-    """(node, n, tokens, other_prefix, bitmap) of the documents of ``nodes`` (source, node).
+    """(node, n, tokens, other_prefix) of the documents of ``nodes`` (source, node).
 
     ``other_prefix`` comes first in the second order, which differs among equally
     common shingles.  Texts are not shuffled: a filter of fixed size tells while they
@@ -190,17 +211,13 @@ def whole_sets(documents: DataFrame, nodes: DataFrame, counts: Broadcast, width:
             sets = (found for some in _portions(batch.text) for found in shingle_sets(some, width, hashes))
             for file, row, found in zip(batch.file, batch.row, sets):
                 band = np.log2(_places(counts.value, found) + 1).astype(np.int64)
-                bits = np.zeros(64 * BITMAP_LONGS, np.uint8)
-                bits[(found >> np.uint64(20)) % np.uint64(len(bits))] = 1
                 other = np.lexsort((~found, band))[:_prefix_length(len(found), percent)]
-                rows.append((file, row, len(found), _tokens(found), _tokens(found[other]),
-                             np.packbits(bits).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["file", "row", "n", "tokens", "other_prefix", "bitmap"])
+                rows.append((file, row, len(found), _tokens(found), _tokens(found[other])))
+            yield pd.DataFrame(rows, columns=["file", "row", "n", "tokens", "other_prefix"])
 
     signed = documents.select("source.*", F.pmod(F.xxhash64("source"), F.lit(FILTER_BITS)).alias("slot"), "text") \
-        .mapInPandas(sign, "file long, row long, n long, tokens array<int>, other_prefix array<int>, "
-                           "bitmap array<long>")
-    return nodes.select("node", "source.*").join(signed, ["file", "row"]).drop("file", "row")
+        .mapInPandas(sign, "file long, row long, n long, tokens array<int>, other_prefix array<int>")
+    return nodes.select("node", "source.*").hint("merge").join(signed, ["file", "row"]).drop("file", "row")
 
 
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
@@ -218,23 +235,28 @@ def _candidates(met: DataFrame, percent: int) -> DataFrame:
             .distinct())
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (u, v) pairs whose sets meet the threshold, cheapest filters first."""
-    def side(columns: list[str], end: str) -> DataFrame:
-        return sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
+def _with_ends(pairs: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``columns`` of both documents of each (u, v) pair, as u_<name> and v_<name>."""
+    for end in ("u", "v"):
+        pairs = pairs.join(documents.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
+                           .hint("merge"), end)
+    return pairs
 
-    light = ["n", "bitmap", "other_prefix"]
+
+def _alike(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The (u, v) pairs whose bitmaps differ in no more bits than the threshold allows."""
     differing = sum((F.bit_count(F.col("u_bitmap")[i].bitwiseXOR(F.col("v_bitmap")[i]))
                      for i in range(BITMAP_LONGS)), F.lit(0))
-    total = F.col("u_n") + F.col("v_n")
-    near = (pairs.join(side(light, "u"), "u").join(side(light, "v"), "v")
-            .where(100 * F.least("u_n", "v_n") >= percent * F.greatest("u_n", "v_n"))
-            .where((100 + percent) * differing <= (100 - percent) * total)
-            .where(F.arrays_overlap("u_other_prefix", "v_other_prefix"))
-            .select("u", "v", "u_n", "v_n"))
+    return (_with_ends(pairs, classes, ["n", "bitmap"])
+            .where((100 + percent) * differing <= (100 - percent) * (F.col("u_n") + F.col("v_n"))).select("u", "v"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (u, v) pairs whose sets meet the threshold."""
     common = F.size(F.array_intersect("u_tokens", "v_tokens"))
-    return (near.join(side(["tokens"], "u"), "u").join(side(["tokens"], "v"), "v")
-            .where(100 * common >= percent * (total - common)).select("u", "v"))
+    return (_with_ends(pairs, sets, ["n", "other_prefix", "tokens"])
+            .where(F.arrays_overlap("u_other_prefix", "v_other_prefix"))
+            .where(100 * common >= percent * (F.col("u_n") + F.col("v_n") - common)).select("u", "v"))
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -264,7 +286,7 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
     worded = signed.where("n > 0")
     classes = write_parquet(worded.groupBy("set_key").agg(
         F.min(_place("doc_id", "source")).alias("first"), F.min_by(F.struct(
-            F.col("row").alias("node"), "source", F.col("n").cast("int").alias("n"), "prefix"), "row").alias("one"))
+            F.col("row").alias("node"), "source", F.col("n").cast("int").alias("n"), "prefix", "bitmap"), "row").alias("one"))
         .select("set_key", "first", "one.*"), f"{folder}/classes")
     part = F.pmod(F.xxhash64("node"), F.lit(LEADERS)).cast("int")
     parts = F.explode(F.sequence(F.lit(0), F.lit(LEADERS - 1))).alias("part")
@@ -273,39 +295,39 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
 
     def linked(candidates: DataFrame, name: str) -> DataFrame:
         """The candidate pairs that meet the threshold; only their documents' sets are built, once."""
-        pairs = write_parquet(candidates, f"{folder}/{name}-pairs")
+        pairs = write_parquet(_alike(candidates, classes, percent), f"{folder}/{name}-pairs")
         ends = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
         for built in whole:
-            ends = ends.join(built.select("node"), "node", "left_anti")
-        nodes = write_parquet(classes.select("source", "node").join(ends, "node"), f"{folder}/{name}-nodes")
+            ends = ends.join(built.select("node").hint("merge"), "node", "left_anti")
+        nodes = write_parquet(classes.select("source", "node").join(ends.hint("merge"), "node"), f"{folder}/{name}-nodes")
         whole.append(write_parquet(whole_sets(documents, nodes, counts, width, percent), f"{folder}/{name}-sets"))
         return write_parquet(_linked(pairs, reduce(DataFrame.unionByName, whole), percent), f"{folder}/{name}-links")
 
     entries = classes.select("node", "n", part.alias("part"), F.posexplode("prefix").alias("at", "token"))
-    repeated = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
-        .where("low < high").select("token", parts)
-    shared = write_parquet(entries.join(repeated, ["token", "part"]), f"{folder}/shared")
+    repeated = entries.groupBy("token").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("token", parts)
+    shared = write_parquet(entries.join(repeated.hint("merge"), ["token", "part"]), f"{folder}/shared")
     # A shingle's documents are split over parts, and the first of each part leads.
     leaders = shared.groupBy("token", "part").agg(
         F.min("node").alias("leader"), F.min_by("n", "node").alias("n"), F.min_by("at", "node").alias("at")) \
         .select("token", F.struct(F.col("leader").alias("node"), "n", "at").alias("other"))
-    first = linked(_candidates(shared.join(leaders, "token").where("node != other.node"), percent), "first")
+    first = linked(_candidates(shared.join(leaders.hint("merge"), "token").where("node != other.node"), percent), "first")
 
     grouped = connected_components(first)
-    placed = write_parquet(shared.join(grouped, "node", "left").withColumn(
+    placed = write_parquet(shared.join(grouped.hint("merge"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")), f"{folder}/placed")
     mixed = (placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("members"))
              .groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
                                    F.count(F.lit(1)).alias("components")).where("components > 1"))
-    outside = placed.join(mixed.select("token", "largest"), "token").where("component != largest").select(
+    outside = placed.join(mixed.select("token", "largest").hint("merge"), "token").where("component != largest").select(
         "token", F.struct("node", "n", "at").alias("other"), F.col("component").alias("other_component"), parts)
-    across = placed.join(outside, ["token", "part"]).where("component != other_component")
+    across = placed.join(outside.hint("merge"), ["token", "part"]).where("component != other_component")
     second = linked(_candidates(across, percent), "second")
 
-    nodes = classes.select("set_key", "node", "first").join(connected_components(first.unionByName(second)), "node", "left") \
-        .withColumn("component", F.coalesce("component", "node"))
+    grouped = connected_components(first.unionByName(second))
+    nodes = classes.select("set_key", "node", "first").join(grouped.hint("merge"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
     smallest = nodes.groupBy("component").agg(F.min("first").alias("first"))
-    labels = nodes.drop("first").join(smallest, "component").select("set_key", "first")
+    labels = nodes.drop("first").join(smallest.hint("merge"), "component").select("set_key", "first")
     return _label_rows(signed, labels)
 
 
@@ -321,8 +343,8 @@ def _label_rows(signed: DataFrame, labels: DataFrame, parts: int = 256) -> DataF
     rows = signed.select("doc_id", "n", "source", F.when(F.col("n") > 0, F.col("set_key"))
                          .otherwise(F.col("row").cast("string").cast("binary")).alias("set_key"),
                          part.alias("part")).repartition("set_key", "part")
-    spread = rows.select("set_key", "part").distinct().join(labels, "set_key")
-    return rows.join(spread, ["set_key", "part"], "left").select(
+    spread = rows.select("set_key", "part").distinct().join(labels.hint("merge"), "set_key")
+    return rows.join(spread.hint("merge"), ["set_key", "part"], "left").select(
         "source", "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("first")).otherwise(_place("doc_id", "source")).alias("first"))
 

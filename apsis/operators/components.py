@@ -6,7 +6,8 @@ star per component, centred on the component's smallest node, in a
 logarithmic number of rounds, whatever the length of the chains.  Each step
 is a grouped minimum per node joined back to the edges: the minimum combines
 map-side, so a hub node holding a third of all edges is reduced before the
-shuffle, and adaptive execution splits the hub's side of the join.  Every
+shuffle, and adaptive execution splits the hub's side of the join.  Both sides
+are sorted, so that the nodes never pass through the driver.  Every
 round's edges are checkpointed to the session's checkpoint folder, so the
 lineage stays one round long and a lost executor recomputes one round only.
 """
@@ -32,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
     both = _both_ways(edges)
     low = both.groupBy("u").agg(F.min("v").alias("m"))
-    linked = both.where(F.col("v") > F.col("u")).join(low, "u")
+    linked = both.where(F.col("v") > F.col("u")).join(low.hint("merge"), "u")
     return _undirected(linked.select(F.col("v").alias("u"),
                                      F.least("m", "u").alias("v")))
 
@@ -41,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     up = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
     low = up.groupBy("u").agg(F.min("v").alias("m"))
-    linked = up.join(low, "u")
+    linked = up.join(low.hint("merge"), "u")
     return _undirected(linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
                        .unionByName(low.select("u", F.col("m").alias("v"))))
 
@@ -76,5 +77,5 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     parent = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    return nodes.join(parent, "node", "left").select(
+    return nodes.join(parent.hint("merge"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"))

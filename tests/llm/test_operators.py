@@ -17,6 +17,8 @@ from apsis.llm.packed_ids import pack_ids, unpack_ids
 from apsis.llm.preference_format import format_preferences
 from apsis.llm.rule_cascade import apply_quality_rules, repeated_words
 from apsis.llm.token_ids import default_vocabulary
+from apsis.llm import jaccard_join
+from apsis.sinks.files import write_parquet
 from corpus_pipeline import drop_near_copies
 
 LONG = " ".join(f"word{i}" for i in range(100))
@@ -72,6 +74,18 @@ def test_one_row_of_each_near_copy_group_stays(spark):
     assert groups == [("1", "a"), ("5", "b"), ("5", "c"), ("7", "-"), ("7", "-"), ("None", "d"), ("None", "e")]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_near_copies_join_without_the_driver(docs, monkeypatch):
+    """Sizes are estimates: a table that seems small enough to broadcast may not be."""
+    plans = []
+    monkeypatch.setattr(jaccard_join, "write_parquet", lambda df, path: plans.append(_plan(df)) or write_parquet(df, path))
+    plans.append(_plan(near_duplicate_groups(docs)))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_packing_covers_every_token_once(docs):
     rows = pack_documents(docs, default_vocabulary(), capacity=64).toPandas()
     assert len(rows) >= len(TEXTS)
