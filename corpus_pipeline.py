@@ -24,6 +24,7 @@ from apsis.sinks.files import write_parquet
 from apsis.sources.tables import read_table
 
 SOURCE = "_source_of_row"  # where a row lies in the files of its table
+FEW = 500_000  # rows whose sources may pass through the driver
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
@@ -50,10 +51,13 @@ def _without(docs: DataFrame, gone: DataFrame, name: str) -> DataFrame:
     """Rows of ``docs`` whose source is not in ``gone``, which is written first.
 
     While few rows go, Spark can then send their sources to the texts, not the texts to them.
+    Their number decides, since a small file can hold millions of sources.
     """
+    gone = write_parquet(gone.select(F.col("source").alias(SOURCE)), job_dir(docs.sparkSession, name))
+    if gone.count() > FEW:
+        gone = gone.hint("merge")
     left = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != SOURCE]).alias("document"), SOURCE)
-    return left.join(write_parquet(gone.select(F.col("source").alias(SOURCE)), job_dir(docs.sparkSession, name)),
-                     SOURCE, "left_anti").select("document.*")
+    return left.join(gone, SOURCE, "left_anti").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from apsis.llm.packed_ids import pack_ids, unpack_ids
 from apsis.llm.preference_format import format_preferences
 from apsis.llm.rule_cascade import apply_quality_rules, repeated_words
 from apsis.llm.token_ids import default_vocabulary
+import corpus_pipeline
 from apsis.llm import jaccard_join
 from apsis.sinks.files import write_parquet
 from corpus_pipeline import drop_near_copies
@@ -86,6 +87,14 @@ def test_near_copies_join_without_the_driver(docs, monkeypatch):
     assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
 
 
+def test_sources_of_many_dropped_rows_are_not_broadcast(spark, docs, monkeypatch):
+    few = drop_near_copies(spark, docs, "")
+    monkeypatch.setattr(corpus_pipeline, "FEW", 0)
+    many = drop_near_copies(spark, docs, "")
+    assert "BroadcastHashJoin" in _plan(few) and "BroadcastHashJoin" not in _plan(many)
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+
+
 def test_packing_covers_every_token_once(docs):
     rows = pack_documents(docs, default_vocabulary(), capacity=64).toPandas()
     assert len(rows) >= len(TEXTS)
