@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from apsis.plans.approaches import current_approaches
+from apsis.session import job_dir
+from apsis.sinks.files import write_parquet
 from apsis.sources.tables import read_table
 
 
@@ -52,6 +54,11 @@ def approach_features(approaches: DataFrame) -> DataFrame:
     return feats.where(finite)
 
 
+def stored_features(spark: SparkSession, base: str) -> DataFrame:
+    """Features of all current approaches, written once: fitting reads them many times."""
+    return write_parquet(approach_features(current_approaches(spark, base)), job_dir(spark, "features"))
+
+
 def hazard_classifier(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Gradient-boosted trees predicting the hazard flag from size, speed and miss distance.
 
@@ -69,7 +76,7 @@ def hazard_classifier(spark: SparkSession, base: str, seed: int = 42) -> DataFra
     """
     catalog = (read_table(spark, base, "neo_catalog").groupBy("name")
                .agg(F.min_by("absolute_magnitude_h", "neo_id").alias("absolute_magnitude")))
-    feats = (approach_features(current_approaches(spark, base))
+    feats = (stored_features(spark, base)
              .join(catalog, "name", "left")
              .withColumn("label", F.col("is_potentially_hazardous").cast("double")))
     held_out = F.pmod(F.xxhash64(F.lit(seed), "name"), F.lit(5)) == 0
@@ -91,7 +98,7 @@ def hazard_classifier(spark: SparkSession, base: str, seed: int = 42) -> DataFra
 
 def approach_clusters(spark: SparkSession, base: str, k: int = 6, seed: int = 42) -> DataFrame:
     """k-means families of approaches over standardised log size, speed, log miss."""
-    feats = approach_features(current_approaches(spark, base))
+    feats = stored_features(spark, base)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from apsis.plans import models
 from apsis.plans.approaches import current_approaches
+from tests.conftest import data_dir
 
 
 def test_classifier_beats_chance_on_held_out_objects(spark, base):
@@ -30,3 +31,9 @@ def test_every_approach_gets_one_cluster(spark, base):
     assert clusters.select("id").distinct().count() == clusters.count()
     bounds = clusters.agg(F.min("cluster"), F.max("cluster")).first()
     assert bounds[0] >= 0 and bounds[1] < 6
+
+
+def test_clusters_are_fitted_on_stored_features(spark):
+    """Fitting reads its rows many times; the messages are checked once."""
+    clusters = models.approach_clusters(spark, data_dir("sf0.001"))
+    assert clusters.inputFiles() and not any("neo_messages" in file for file in clusters.inputFiles())
