@@ -16,8 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from apsis.llm.small_batches import small_batches, with_columns
 from apsis.llm.token_ids import TokenIds, default_vocabulary
 from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
@@ -79,20 +81,21 @@ def evolve(sizes: list[int], capacity: int, seed: int, elites: list[Bins] | None
 
 def cut_documents(documents: DataFrame, vocabulary: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Encode every text, null as empty, and cut it; only the first piece is short."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenIds(vocabulary)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
+        for batch in small_batches(batches):
+            rows, sources = [], []
+            for source, text in enumerate(batch.column("text").to_pylist()):
                 ids = encoder.encode(text, end_id)
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity)
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
-                {"doc_id": "Int64"})
+                    sources.append(source)
+                    rows.append((piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+            yield with_columns(batch.select(["doc_id"]).take(pa.array(sources)), ["doc_id"], pd.DataFrame(
+                rows, columns=["piece", "start", "length", "ids_crc32"]).astype({"piece": "int32"}))
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 

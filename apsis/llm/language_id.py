@@ -12,10 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from apsis.llm.samples import balanced_sample, in_fold
+from apsis.llm.small_batches import small_batches, with_columns
 from apsis.sources.tables import read_table
 
 WIDTHS = (2, 3, 4)
@@ -160,16 +163,18 @@ def identify_language(documents: DataFrame, model: ByteConvNet | None) -> DataFr
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = shared.value.prepare() if shared.value else None
-        for batch in batches:
-            found = [net.predict(t) if net else (UNDETERMINED, 0.0) for t in batch.text]
-            yield batch.assign(lang_pred=[f[0] for f in found], lang_score=[f[1] for f in found])
+    kept = [c for c in documents.columns if c not in ("lang_pred", "lang_score")]
 
-    kept = [f for f in documents.schema.fields if f.name not in ("lang_pred", "lang_score")]
-    schema = documents.select(*[f"`{f.name}`" for f in kept]).schema.add(
-        "lang_pred", "string").add("lang_score", "double")
-    return documents.select(*[f"`{f.name}`" for f in kept]).mapInPandas(score, schema)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = shared.value.prepare() if shared.value else None
+        for batch in small_batches(batches):
+            found = [net.predict(t) if net else (UNDETERMINED, 0.0) for t in batch.column("text").to_pylist()]
+            yield with_columns(batch, kept, pd.DataFrame(found, columns=["lang_pred", "lang_score"]))
+
+    passed = documents.select(*[f"`{c}`" for c in kept])
+    schema = StructType([*passed.schema.fields, StructField("lang_pred", StringType()),
+                         StructField("lang_score", DoubleType())])
+    return passed.mapInArrow(score, schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,11 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from apsis.llm.small_batches import small_batches, with_columns
 from apsis.sources.tables import read_table
 
 SPACES = b" \t\n\r\x0b\x0c"
@@ -104,18 +106,20 @@ def apply_quality_rules(documents: DataFrame, rules: list[Rule] | None = None,
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     passed = documents.select(*[f"`{c}`" for c in documents.columns
                                 if c not in {*names, "base_failed", "kept"}])
+    columns = passed.columns
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = pd.DataFrame([measures(t) for t in batch.text], columns=names, index=batch.index)
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = batch.column("text").to_pylist()
+            rows = pd.DataFrame([measures(t) for t in texts], columns=names)
             failed = (rows.n_words < 50) | (100 * rows.n_repeat_words > 50 * rows.n_words)
             kept = [not bad and not any(rule(t.encode("utf-8", "replace")) for rule in ordered)
-                    for t, bad in zip(batch.text, failed)]
-            yield batch.assign(**{n: rows[n] for n in names}, base_failed=failed, kept=kept)
+                    for t, bad in zip(texts, failed)]
+            yield with_columns(batch, columns, rows.assign(base_failed=failed, kept=kept))
 
     schema = StructType([*passed.schema.fields, *[StructField(n, LongType()) for n in names],
                          StructField("base_failed", BooleanType()), StructField("kept", BooleanType())])
-    return passed.mapInPandas(judge, schema)
+    return passed.mapInArrow(judge, schema)
 
 
 def document_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
