@@ -26,11 +26,13 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from apsis.llm.row_keys import with_source
+from apsis.llm.small_batches import small_batches, with_columns
 from apsis.operators.components import connected_components
 from apsis.session import job_dir
 from apsis.sinks.files import write_parquet
@@ -39,6 +41,7 @@ from apsis.sources.tables import read_table
 SLOTS = 1 << 18
 BITMAP_LONGS = 16
 LEADERS = 8
+MARGIN = 50
 FILTER_BITS = 1 << 24
 PORTION = 1 << 18
 
@@ -103,8 +106,9 @@ def shingle_sets(texts: Iterable[str | None], width: int, hashes: WordHashes) ->
         yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found
 
 
-def _portions(texts: pd.Series) -> Iterator[pd.Series]:
+def _portions(batch: pa.RecordBatch) -> Iterator[pd.Series]:
     """The texts in turn, about PORTION characters together or one longer text."""
+    texts = pd.Series(batch.column("text").to_pylist(), dtype=object)
     yield from (some for _, some in texts.groupby(texts.str.len().fillna(0).cumsum() // PORTION))
 
 
@@ -126,9 +130,9 @@ def slot_counts(documents: DataFrame, width: int) -> np.ndarray:
 
     Texts shorter than a shingle are left out: the counts only order shingles.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, hashes = np.zeros(SLOTS, np.int64), WordHashes()
-        for texts in (some for batch in batches for some in _portions(batch.text)):
+        for texts in (some for batch in small_batches(batches) for some in _portions(batch)):
             codes, ends = hashes.of_texts(texts)
             runs = _runs(codes, width)
             # A run that starts less than its width before a text's end goes on into the next text.
@@ -137,11 +141,11 @@ def slot_counts(documents: DataFrame, width: int) -> np.ndarray:
             whole[across[(across >= 0) & (across < len(runs))]] = False
             total += np.bincount((runs[whole] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": used, "n": total[used]})
+        yield pa.RecordBatch.from_pydict({"slot": used.astype(np.int32), "n": total[used]})
 
     # Every task sends a row per slot, so a few splits are counted in one task.
     tasks = max(documents.sparkSession.sparkContext.defaultParallelism, documents.rdd.getNumPartitions() // 8)
-    rows = documents.select("text").coalesce(tasks).mapInPandas(count, "slot int, n long")
+    rows = documents.select("text").coalesce(tasks).mapInArrow(count, "slot int, n long")
     return _array_of(rows.groupBy("slot").agg(F.sum("n").alias("n")), SLOTS)
 
 
@@ -168,29 +172,33 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
-def _prefix_length(n: int, percent: int) -> int:
-    return n - -(-percent * n // 100) + 1
+def _prefix_length(n: int, percent: int, more: int = 0) -> int:
+    return min(n, n - -(-percent * n // 100) + 1 + more)
 
 
 def signatures(documents: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
-    """(source, doc_id, n, set_key, prefix, bitmap).
+    """(source, doc_id, n, set_key, prefix, finer, bitmap).
 
-    ``prefix`` has the 32-bit hashes of the shingles that come first in the first order.
+    ``prefix`` has the 32-bit hashes of the shingles that come first in the first order,
+    with one more for every MARGIN shingles than a single common one takes.  ``finer`` has
+    8 more bits of each, since many documents would share 32 by chance.
     """
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             signed = []
-            for found in (found for some in _portions(batch.text) for found in shingle_sets(some, width, hashes)):
+            for found in (found for some in _portions(batch) for found in shingle_sets(some, width, hashes)):
                 order = np.argsort(_places(counts.value, found), kind="stable")
+                first = found[order[:_prefix_length(len(found), percent, len(found) // MARGIN)]]
                 signed.append((len(found), xxhash.xxh3_128_digest(found.tobytes()),
-                               _tokens(found[order[:_prefix_length(len(found), percent)]]), _bitmap(found)))
-            yield batch[["file", "row", "doc_id"]].astype({"doc_id": "Int64"}).join(
-                pd.DataFrame(signed, batch.index, ["n", "set_key", "prefix", "bitmap"]))
+                               _tokens(first), (first >> np.uint64(24)).astype(np.uint8).view(np.int8), _bitmap(found)))
+            yield with_columns(batch, ["file", "row", "doc_id"], pd.DataFrame(
+                signed, columns=["n", "set_key", "prefix", "finer", "bitmap"]))
 
-    return documents.select("source.*", "doc_id", "text").mapInPandas(
-        sign, "file long, row long, doc_id long, n long, set_key binary, prefix array<int>, bitmap array<long>").select(
-        F.struct("file", "row").alias("source"), "doc_id", "n", "set_key", "prefix", "bitmap")
+    return documents.select("source.*", F.col("doc_id").cast("long"), "text").mapInArrow(
+        sign, "file long, row long, doc_id long, n long, set_key binary, prefix array<int>, finer array<tinyint>, "
+              "bitmap array<long>").select(
+        F.struct("file", "row").alias("source"), "doc_id", "n", "set_key", "prefix", "finer", "bitmap")
 
 
 def whole_sets(documents: DataFrame, nodes: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
@@ -202,35 +210,52 @@ def whole_sets(documents: DataFrame, nodes: DataFrame, counts: Broadcast, width:
     """
     wanted = documents.sparkSession.sparkContext.broadcast(wanted_slots(nodes))
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
-            slot = batch.slot.to_numpy(np.int64)
-            batch = batch[(wanted.value[slot >> 6] >> (slot & 63) & 1) == 1]
+        for batch in small_batches(batches):
+            slot = batch.column("slot").to_numpy()
+            batch = batch.filter(pa.array((wanted.value[slot >> 6] >> (slot & 63) & 1) == 1))
+            if not batch.num_rows:
+                continue
             rows = []
-            sets = (found for some in _portions(batch.text) for found in shingle_sets(some, width, hashes))
-            for file, row, found in zip(batch.file, batch.row, sets):
+            for found in (found for some in _portions(batch) for found in shingle_sets(some, width, hashes)):
                 band = np.log2(_places(counts.value, found) + 1).astype(np.int64)
                 other = np.lexsort((~found, band))[:_prefix_length(len(found), percent)]
-                rows.append((file, row, len(found), _tokens(found), _tokens(found[other])))
-            yield pd.DataFrame(rows, columns=["file", "row", "n", "tokens", "other_prefix"])
+                rows.append((len(found), _tokens(found), _tokens(found[other])))
+            yield with_columns(batch, ["file", "row"], pd.DataFrame(rows, columns=["n", "tokens", "other_prefix"]))
 
     signed = documents.select("source.*", F.pmod(F.xxhash64("source"), F.lit(FILTER_BITS)).alias("slot"), "text") \
-        .mapInPandas(sign, "file long, row long, n long, tokens array<int>, other_prefix array<int>")
+        .mapInArrow(sign, "file long, row long, n long, tokens array<int>, other_prefix array<int>")
     return nodes.select("node", "source.*").hint("merge").join(signed, ["file", "row"]).drop("file", "row")
 
 
+def shared_shingles(classes: DataFrame, percent: int) -> DataFrame:
+    """(token, node, n, unseen, rest) of the prefix shingles by which documents can find each other.
+
+    ``unseen`` is the number of shingles outside the prefix.  ``rest`` counts the
+    document's repeated prefix shingles from this one on, rarest first.  Similar
+    documents share more of them than the shorter one's margin, so the first that they
+    share is not among the last of either.  A few phrases in common thus make no pair.
+    """
+    entries = classes.select("node", "n", F.explode(F.arrays_zip("prefix", "finer")).alias("at")).select(
+        "node", "n", (F.col("at.prefix").cast("long") * 256 + F.col("at.finer")).alias("token"))
+    repeated = entries.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("found > 1")
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("found"), F.desc("token")))
+    shortest = f"({percent} * n + 99) DIV 100"  # the fewest shingles of a similar document
+    return repeated.withColumn("rest", rest).where(f"rest > {shortest} DIV {MARGIN}").select(
+        "token", "node", "n", F.expr(f"CAST(greatest(0, {shortest} - 1 - n DIV {MARGIN}) AS INT)").alias("unseen"), "rest")
+
+
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
     """Distinct (u, v) of documents that share a prefix shingle and may meet the threshold.
 
-    A row has a document's (node, n, at) and the ``other`` one's, where ``at`` is
-    the shingle's place in each order.  If it is the first that they share, no
-    more shingles than those from there on can be common.
+    A row has a document's (node, n, unseen, rest) and the ``other`` one's.  If the
+    shingle is the first that they share, no more can be common than the ``rest`` of
+    either and what lies outside a prefix.
     """
-    total = F.col("n") + F.col("other.n")
-    rest = F.least(F.col("n") - F.col("at"), F.col("other.n") - F.col("other.at"))
+    common = F.least("rest", "other.rest") + F.greatest("unseen", "other.unseen")
     return (met.where(100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n"))
-            .where((100 + percent) * rest >= percent * total)
+            .where((100 + percent) * common >= percent * (F.col("n") + F.col("other.n")))
             .select(F.least("node", "other.node").alias("u"), F.greatest("node", "other.node").alias("v"))
             .distinct())
 
@@ -286,7 +311,7 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
     worded = signed.where("n > 0")
     classes = write_parquet(worded.groupBy("set_key").agg(
         F.min(_place("doc_id", "source")).alias("first"), F.min_by(F.struct(
-            F.col("row").alias("node"), "source", F.col("n").cast("int").alias("n"), "prefix", "bitmap"), "row").alias("one"))
+            F.col("row").alias("node"), "source", F.col("n").cast("int").alias("n"), "prefix", "finer", "bitmap"), "row").alias("one"))
         .select("set_key", "first", "one.*"), f"{folder}/classes")
     part = F.pmod(F.xxhash64("node"), F.lit(LEADERS)).cast("int")
     parts = F.explode(F.sequence(F.lit(0), F.lit(LEADERS - 1))).alias("part")
@@ -303,13 +328,10 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
         whole.append(write_parquet(whole_sets(documents, nodes, counts, width, percent), f"{folder}/{name}-sets"))
         return write_parquet(_linked(pairs, reduce(DataFrame.unionByName, whole), percent), f"{folder}/{name}-links")
 
-    entries = classes.select("node", "n", part.alias("part"), F.posexplode("prefix").alias("at", "token"))
-    repeated = entries.groupBy("token").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("token", parts)
-    shared = write_parquet(entries.join(repeated.hint("merge"), ["token", "part"]), f"{folder}/shared")
+    shared = write_parquet(shared_shingles(classes, percent).withColumn("part", part), f"{folder}/shared")
     # A shingle's documents are split over parts, and the first of each part leads.
     leaders = shared.groupBy("token", "part").agg(
-        F.min("node").alias("leader"), F.min_by("n", "node").alias("n"), F.min_by("at", "node").alias("at")) \
-        .select("token", F.struct(F.col("leader").alias("node"), "n", "at").alias("other"))
+        F.min(F.struct("node", "n", "unseen", "rest")).alias("other")).drop("part")
     first = linked(_candidates(shared.join(leaders.hint("merge"), "token").where("node != other.node"), percent), "first")
 
     grouped = connected_components(first)
@@ -319,7 +341,7 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
              .groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
                                    F.count(F.lit(1)).alias("components")).where("components > 1"))
     outside = placed.join(mixed.select("token", "largest").hint("merge"), "token").where("component != largest").select(
-        "token", F.struct("node", "n", "at").alias("other"), F.col("component").alias("other_component"), parts)
+        "token", F.struct("node", "n", "unseen", "rest").alias("other"), F.col("component").alias("other_component"), parts)
     across = placed.join(outside.hint("merge"), ["token", "part"]).where("component != other_component")
     second = linked(_candidates(across, percent), "second")
 

@@ -63,6 +63,30 @@ def test_chain_of_near_copies_is_one_group(spark):
     assert groups == {i: 0 for i in range(30)} | {99: 99}
 
 
+def test_a_common_phrase_makes_no_candidates(spark, monkeypatch):
+    """Only near copies are compared, even where counts tell no shingle from another."""
+    def text(i, changed=None):
+        words = [f"w{i}x{k}" for k in range(200)]
+        words[100:105] = [f"phrase{i // 2}x{k}" for k in range(5)]
+        return " ".join("other" if k == changed else word for k, word in enumerate(words))
+
+    written = {}
+    monkeypatch.setattr(jaccard_join, "slot_counts", lambda documents, width: np.zeros(jaccard_join.SLOTS, np.int64))
+    monkeypatch.setattr(jaccard_join, "write_parquet",
+                        lambda df, path: written.setdefault(path.split("/")[-1], write_parquet(df, path)))
+    rows = spark.createDataFrame([(i, text(i)) for i in range(60)] + [(99, text(0, 20))], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(rows).collect()}
+    assert groups == {i: i for i in range(60)} | {99: 0}
+    assert written["shared"].select("node").distinct().count() == 2
+
+
+def test_large_ids_beside_a_missing_one_stay_exact(spark):
+    ids = [2 ** 60 + 1, None]
+    rows = spark.createDataFrame([(i, LONG) for i in ids], "doc_id long, text string").coalesce(1)
+    assert [r.doc_id for r in apply_quality_rules(rows).collect()] == ids
+    assert {r.doc_id for r in near_duplicate_groups(rows).collect()} == set(ids)
+
+
 def test_one_row_of_each_near_copy_group_stays(spark):
     """Ids repeated over different texts, or missing, neither lose a document nor keep a copy."""
     def text(name, changed=None):
