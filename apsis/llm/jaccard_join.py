@@ -13,10 +13,12 @@ estimated sizes leave out what an explode adds, so Spark could otherwise send a
 large one through the driver.
 
 Groups of near copies are never expanded into all pairs.  The first round
-links each prefix shingle's documents to a few leaders.  The second compares
-only documents of different components, and only the documents outside a
-shingle's largest component with the rest; every link between components is
-found that way.
+links each prefix shingle's documents to a few leaders.  A document may resemble
+many members of a group but none of these.  So where a shingle's largest component
+is large, the second round compares the documents outside it with members drawn
+anew for each shingle.  The third compares documents that are still in different
+components, but only those outside a shingle's largest component with the rest;
+every link between components is found that way.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ from apsis.sources.tables import read_table
 SLOTS = 1 << 18
 BITMAP_LONGS = 16
 LEADERS = 8
+DRAWN = 64
 MARGIN = 50
 FILTER_BITS = 1 << 24
 PORTION = 1 << 18
@@ -284,6 +287,24 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.col("u_n") + F.col("v_n") - common)).select("u", "v"))
 
 
+def _between_components(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Rows of the shingles that occur in several components.
+
+    ``component`` is the row's own, ``largest`` the shingle's largest one, with so many ``members``.
+    """
+    placed = shared.join(grouped.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("members"))
+             .groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
+                                   F.max("members").alias("members"), F.count(F.lit(1)).alias("components"))
+             .where("components > 1").drop("components"))
+    return placed.join(mixed.hint("merge"), "token")
+
+
+def _stars(grouped: DataFrame) -> DataFrame:
+    """A (u, v) link from each node to its component."""
+    return grouped.select(F.col("component").alias("u"), F.col("node").alias("v"))
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -334,18 +355,21 @@ def near_duplicate_rows(documents: DataFrame, width: int = 5, percent: int = 75)
         F.min(F.struct("node", "n", "unseen", "rest")).alias("other")).drop("part")
     first = linked(_candidates(shared.join(leaders.hint("merge"), "token").where("node != other.node"), percent), "first")
 
-    grouped = connected_components(first)
-    placed = write_parquet(shared.join(grouped.hint("merge"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")), f"{folder}/placed")
-    mixed = (placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("members"))
-             .groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
-                                   F.count(F.lit(1)).alias("components")).where("components > 1"))
-    outside = placed.join(mixed.select("token", "largest").hint("merge"), "token").where("component != largest").select(
+    grouped = write_parquet(connected_components(first), f"{folder}/first-groups")
+    placed = write_parquet(_between_components(shared, grouped), f"{folder}/first-placed")
+    large, draw = placed.where(f"members > {DRAWN}"), F.xxhash64("token", "node")
+    drawn = large.where("component = largest").groupBy("token", F.pmod(draw, F.lit(DRAWN)).alias("lot")).agg(
+        F.min_by(F.struct("node", "n", "unseen", "rest"), draw).alias("other")).drop("lot")
+    second = linked(_candidates(large.where("component != largest").join(drawn.hint("merge"), "token"), percent), "second")
+
+    grouped = write_parquet(connected_components(_stars(grouped).unionByName(second)), f"{folder}/second-groups")
+    placed = write_parquet(_between_components(placed.drop("component", "largest", "members"), grouped), f"{folder}/second-placed")
+    outside = placed.where("component != largest").select(
         "token", F.struct("node", "n", "unseen", "rest").alias("other"), F.col("component").alias("other_component"), parts)
     across = placed.join(outside.hint("merge"), ["token", "part"]).where("component != other_component")
-    second = linked(_candidates(across, percent), "second")
+    third = linked(_candidates(across, percent), "third")
 
-    grouped = connected_components(first.unionByName(second))
+    grouped = connected_components(_stars(grouped).unionByName(third))
     nodes = classes.select("set_key", "node", "first").join(grouped.hint("merge"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = nodes.groupBy("component").agg(F.min("first").alias("first"))

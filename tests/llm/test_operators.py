@@ -80,6 +80,20 @@ def test_a_common_phrase_makes_no_candidates(spark, monkeypatch):
     assert written["shared"].select("node").distinct().count() == 2
 
 
+def test_a_large_group_is_not_compared_with_each_outlier(spark, monkeypatch):
+    """Heavily changed copies resemble only some of a group: a few members drawn from it settle most of them."""
+    def text(i):
+        places = np.random.default_rng(i).choice(150, 3 if i % 10 == 9 else 2, replace=False)
+        return " ".join(f"new{i}x{k}" if k in places else f"w{k}" for k in range(150))
+
+    met, candidates = [], jaccard_join._candidates
+    monkeypatch.setattr(jaccard_join, "_candidates",
+                        lambda rows, percent: met.append(rows.count()) or candidates(rows, percent))
+    rows = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string").coalesce(1)
+    assert {r.component_id for r in near_duplicate_groups(rows).collect()} == {0}
+    assert sum(met[1:]) < met[0] / 4
+
+
 def test_large_ids_beside_a_missing_one_stay_exact(spark):
     ids = [2 ** 60 + 1, None]
     rows = spark.createDataFrame([(i, LONG) for i in ids], "doc_id long, text string").coalesce(1)
